@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.birthdays import (
@@ -14,6 +14,7 @@ from memberlens.operators.birthdays import (
     top_birthdays,
     upcoming_birthday_rows,
 )
+from memberlens.sources.birthday_text import read_birthday_table, register_birthday_table
 
 REPORT_COLUMNS = ["report", "id", "birth_date", "month_day", "birth_freq"]
 
@@ -52,3 +53,13 @@ def birthday_reports(df: DataFrame, as_of: AsOf = None, k: int = DEFAULT_K) -> D
         "birth_freq",
     )
     return top.unionByName(upcoming).unionByName(rarest)
+
+
+def run_birthday_report(spark: SparkSession, directory: str, as_of: AsOf = None, k: int = DEFAULT_K, *,
+                        table: str = "birthday", header: bool = False) -> DataFrame:
+    """Register the external birthday table over ``directory`` (if absent) and build the three reports.
+
+    The files stay where they are; dropping the table later keeps them.
+    """
+    register_birthday_table(spark, directory, table)
+    return birthday_reports(read_birthday_table(spark, table, header=header), as_of, k)
