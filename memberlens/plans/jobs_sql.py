@@ -92,7 +92,9 @@ SELECT CASE WHEN email IS NULL THEN NULL
 FROM members GROUP BY 1
 """
 
-MEMBER_SCHEMA_CONFORM_SQL = """
+# Every member row, repeats kept, under the five declared columns: what the
+# conform step, a stored users table and a Parquet round trip all return.
+MEMBER_ROWS_SQL = """
 SELECT email, numPosts, yearSignup, referred, ipAddress FROM members
 """
 

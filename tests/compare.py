@@ -28,11 +28,19 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> tuple[bool, str]:
+def same_rows(actual: list[tuple], expected: list[tuple], ordered=False) -> tuple[bool, str]:
+    """Equal as multisets; with ``ordered`` (a tuple of column positions, or True for
+    whole rows) the sequence of those columns must also match."""
     a = [tuple(_norm(v) for v in r) for r in actual]
     e = [tuple(_norm(v) for v in r) for r in expected]
-    if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
+    if ordered:
+        keys = range(len(a[0]) if a else 0) if ordered is True else ordered
+        seq_a = [tuple(r[i] for i in keys) for r in a]
+        seq_e = [tuple(r[i] for i in keys) for r in e]
+        if seq_a != seq_e:
+            first = next((i for i, (x, y) in enumerate(zip(seq_a, seq_e)) if x != y), min(len(a), len(e)))
+            return False, f"order differs at row {first}: {seq_a[first:first + 3]} vs {seq_e[first:first + 3]}"
+    a, e = sorted(a, key=_key), sorted(e, key=_key)
     if a == e:
         return True, ""
     extra = [r for r in a if r not in e][:5]

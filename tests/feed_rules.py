@@ -1,7 +1,7 @@
-"""Brute-force, single-process readings of the feed tables, written from the stated rules.
+"""Brute-force, single-process readings of feed lines, written from the reading rules.
 
-They work on the lines tables directly (no files, no Spark) and serve as the
-expected results for the Spark readers.
+They work on (file, line_no, line) rows directly (no files, no Spark) and
+serve as the expected results for the Spark readers.
 """
 
 from __future__ import annotations
