@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year, month and day at the start of the text, followed by its end, a space or 'T'.
-BIRTH_DATE_PREFIX = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]|\z)"
+BIRTH_DATE_PREFIX = r"\A([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|\z)"
 
 # Days in four years of the Gregorian calendar: age = days * 4 div 1461.
 DAYS_PER_FOUR_YEARS = 1461
@@ -44,14 +44,9 @@ def parse_birth_date(birth_date: str | Column) -> Column:
     one or two digits, then ends or continues after a space or ``T``; the
     three numbers must name a real date. Leading spaces make it invalid.
     """
-    c = _col(birth_date)
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(c, BIRTH_DATE_PREFIX, 1),
-        F.regexp_extract(c, BIRTH_DATE_PREFIX, 2),
-        F.regexp_extract(c, BIRTH_DATE_PREFIX, 3),
-    )
-    return F.when(c.rlike(BIRTH_DATE_PREFIX), F.try_to_date(ymd, "yyyy-M-d"))
+    # One regex pass: text that does not match extracts as '' and parses to NULL.
+    ymd = F.regexp_extract(_col(birth_date), BIRTH_DATE_PREFIX, 1)
+    return F.try_to_date(ymd, "yyyy-M-d")
 
 
 def as_date(value: _dt.date | str | Column) -> Column:

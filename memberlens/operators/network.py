@@ -110,3 +110,54 @@ def approx_ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "fre
         *[F.col(f"`{c}`") for c in df.columns],
         F.when(F.col(code).isNull(), F.lit(0.0)).otherwise(F.coalesce(estimate, F.lit(0)).cast("double")).alias(out),
     )
+
+
+def class_c_address_key(ip: str = IP):
+    """The class C first octet as a negative key (``-octet``), disjoint from every /24 code."""
+    return -class_c_octet(ip)
+
+
+def address_counts(df: DataFrame, *, ip: str = IP, key: str = "address_key", out: str = "n") -> DataFrame:
+    """``(address_key, n)``: rows per class C first octet and per /24 network, in one table.
+
+    /24 networks appear under their code (0 to 2^24 - 1), class C first octets
+    under ``-octet`` (-223 to -192), so the table has at most 2^24 + 32 rows.
+    Each member row contributes to both of its keys; one scan of the address
+    column and one partially aggregated shuffle build the whole table.
+    """
+    keys = F.array(class_c_address_key(ip), prefix24_code(ip))
+    return (
+        df.select(F.explode(keys).alias(key))
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias(out))
+    )
+
+
+def ip_address_frequencies(df: DataFrame, *, ip: str = IP, class_c_out: str = "freqIPv4CFirst",
+                           prefix24_out: str = "freqIPv4First3Octets",
+                           counts_from: DataFrame | None = None) -> DataFrame:
+    """Append both address frequencies (class C first octet and /24 network) in one pass.
+
+    Equivalent to :func:`ip_class_c_frequency` followed by
+    :func:`ip_prefix24_frequency`, but both counts come from one table
+    (:func:`address_counts`, at most 2^24 + 32 rows), broadcast once and probed
+    twice; the member rows stream through two hash joins without a shuffle.
+    """
+    base = df if counts_from is None else counts_from
+    key, n = fresh_name(df, "key"), fresh_name(df, "n")
+    counts = address_counts(base, ip=ip, key=key, out=n)
+    cc, code, cc_key, code_key, cc_n, code_n = (fresh_name(df, s) for s in ("cc", "code", "ck", "pk", "cn", "pn"))
+    keyed = df.withColumn(cc, class_c_address_key(ip)).withColumn(code, prefix24_code(ip))
+    by_class = F.broadcast(counts.select(F.col(key).alias(cc_key), F.col(n).alias(cc_n)))
+    by_network = F.broadcast(counts.select(F.col(key).alias(code_key), F.col(n).alias(code_n)))
+    joined = (
+        keyed.join(by_class, F.col(cc) == F.col(cc_key), "left")
+        .join(by_network, F.col(code) == F.col(code_key), "left")
+    )
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.coalesce(F.col(cc_n), zero).alias(class_c_out),
+        F.coalesce(F.col(code_n), zero).alias(prefix24_out),
+    )

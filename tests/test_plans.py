@@ -20,14 +20,21 @@ def _folder():
     return os.path.join(data_root(), "sf0.001")
 
 
+def _final_plan(df) -> str:
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
+
+
 def test_enrichment_streams_members_through_broadcast_joins(spark):
-    plan = _plan(enrich_members(read_members(spark, _folder())))
+    plan = _final_plan(enrich_members(read_members(spark, _folder())))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "Window" not in plan
     assert "EvalPython" not in plan
-    # The count sides read the address column only.
-    assert plan.count("FileScan parquet [ipAddress") == 2
+    # Both address counts come from one scan of the address column, broadcast once and reused.
+    assert plan.count("FileScan parquet [ipAddress") == 1
+    assert "ReusedExchange" in plan
 
 
 def test_peak_years_are_inlined(spark):
