@@ -118,7 +118,7 @@ _BIRTHDAY_KEYS = r"""
 WITH parts AS (
   SELECT id, birth_date, string_split(birth_date, '-') AS p,
     regexp_extract(birth_date, '^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})([ T]|$)', ['y', 'm', 'd', 'rest']) AS ymd
-  FROM birthdays
+  FROM {source}
 ), dated AS (
   SELECT id, birth_date,
     CASE WHEN len(p) >= 3 THEN p[2] || '-' || p[3] END AS month_day,
@@ -135,42 +135,44 @@ WITH parts AS (
 """
 
 
-def _birthday_sql(body: str, as_of: str = "2024-06-15", horizon: str = "2025-05-15") -> str:
-    return _BIRTHDAY_KEYS.format(as_of=as_of, horizon=horizon) + body
+def birthday_sql(body: str, as_of: str = "2024-06-15", horizon: str = "2025-05-15",
+                 source: str = "birthdays") -> str:
+    """``body`` over relation ``aged`` (id, birth_date, month_day, born, age, horizon_age) built from ``source``."""
+    return _BIRTHDAY_KEYS.format(as_of=as_of, horizon=horizon, source=source) + body
 
 
-BIRTHDAY_MONTH_DAY_SQL = _birthday_sql("SELECT id, birth_date, month_day FROM aged")
+BIRTHDAY_MONTH_DAY_SQL = birthday_sql("SELECT id, birth_date, month_day FROM aged")
 
-AGE_AT_DATE_SQL = _birthday_sql("SELECT id, birth_date, age FROM aged")
+AGE_AT_DATE_SQL = birthday_sql("SELECT id, birth_date, age FROM aged")
 
-UPCOMING_BIRTHDAYS_SQL = _birthday_sql(
+UPCOMING_BIRTHDAYS_SQL = birthday_sql(
     "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST"
 )
 
 # As of the last day of April the eleven-month horizon is the last day of March.
-UPCOMING_BIRTHDAYS_MONTH_END_SQL = _birthday_sql(
+UPCOMING_BIRTHDAYS_MONTH_END_SQL = birthday_sql(
     "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST",
     as_of="2024-04-30",
     horizon="2025-03-31",
 )
 
-BIRTHDAY_MONTH_DAY_COUNTS_SQL = _birthday_sql(
+BIRTHDAY_MONTH_DAY_COUNTS_SQL = birthday_sql(
     "SELECT month_day, CAST(count(*) AS BIGINT) AS birth_freq FROM aged "
     "WHERE month_day IS NOT NULL GROUP BY month_day"
 )
 
-TOP_BIRTHDAYS_SQL = _birthday_sql(
+TOP_BIRTHDAYS_SQL = birthday_sql(
     "SELECT month_day, CAST(count(*) AS BIGINT) AS birth_freq FROM aged "
     "WHERE month_day IS NOT NULL GROUP BY month_day ORDER BY birth_freq DESC, month_day LIMIT 3"
 )
 
-RAREST_UPCOMING_BIRTHDAYS_SQL = _birthday_sql(
+RAREST_UPCOMING_BIRTHDAYS_SQL = birthday_sql(
     "SELECT month_day, CAST(count(*) AS BIGINT) AS birth_freq FROM aged WHERE age <> horizon_age "
     "GROUP BY month_day ORDER BY birth_freq, month_day LIMIT 3"
 )
 
-BIRTHDAY_REPORT_TABLE_SQL = _birthday_sql(
-    """
+# The three reports as one labelled relation over ``aged``.
+BIRTHDAY_REPORTS_BODY = """
 SELECT * FROM (
   SELECT 'top_birthdays' AS report, CAST(NULL AS INTEGER) AS id, CAST(NULL AS VARCHAR) AS birth_date,
     month_day, CAST(count(*) AS BIGINT) AS birth_freq
@@ -183,4 +185,5 @@ SELECT * FROM (
     CAST(count(*) AS BIGINT) AS birth_freq
   FROM aged WHERE age <> horizon_age GROUP BY month_day ORDER BY birth_freq, month_day LIMIT 3)
 """
-)
+
+BIRTHDAY_REPORT_TABLE_SQL = birthday_sql(BIRTHDAY_REPORTS_BODY)

@@ -8,7 +8,10 @@ import os
 import duckdb
 
 
-def duckdb_rows(sql: str, data_dir: str, tables=("members", "birthdays")) -> tuple[list[str], list[tuple]]:
+PROJECT_TABLES = ("members", "birthdays", "member_lines", "birthday_lines")
+
+
+def duckdb_rows(sql: str, data_dir: str, tables=PROJECT_TABLES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(data_dir, f"{t}.parquet")
