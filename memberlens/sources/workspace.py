@@ -1,8 +1,9 @@
 """Where jobs put tables and intermediate files: the session's shared folder.
 
 Every location is derived from ``spark.checkpoint.dir``, which a cluster sets
-to a folder all executors share. Nothing falls back to a machine-local
-temporary folder: without the setting the job refuses to run.
+to a folder all executors share, or, when that is unset, from the session's
+warehouse directory (``spark.sql.warehouse.dir``), where managed tables live
+anyway. Nothing falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The session's ``spark.checkpoint.dir``, else its warehouse directory."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(WAREHOUSE_DIR_KEY, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
     return root.rstrip("/")
 
 
