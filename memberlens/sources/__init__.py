@@ -4,6 +4,7 @@ from memberlens.sources.birthday_text import (
     BIRTHDAY_TABLE,
     BIRTHDAY_TABLE_COMMENT,
     birthday_rows,
+    malformed_birthday_lines,
     read_birthday_table,
     register_birthday_table,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "birthday_rows",
     "create_table_if_absent",
     "export_csv",
+    "malformed_birthday_lines",
     "malformed_member_lines",
     "new_database",
     "new_location",

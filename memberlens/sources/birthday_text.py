@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.functions.birthdays import parse_birth_date
 from memberlens.functions.text import strict_int
 from memberlens.sources.lines import number_lines
 
@@ -68,3 +69,31 @@ def birthday_text_stream(spark: SparkSession, path: str, **source_options: str)
     """``(id, birth_date)`` rows of birthday files as they land under ``path``."""
     text = spark.readStream.format("text").options(**source_options).load(path)
     return text.select(*birthday_fields("value"))
+
+
+def malformed_birthday_lines(text: DataFrame, *, header: bool = False, value: str = "value") -> DataFrame:
+    """``(file, line_no, line, reason)`` for birthday lines that do not read as a full, valid row.
+
+    ``reason`` is ``field_count`` when the line does not split into exactly two
+    fields, else ``bad_id`` when field 1 is neither ``\\N`` nor a signed ASCII
+    integer within int range, else ``bad_date`` when field 2 is neither ``\\N``
+    nor a valid birth date (see :func:`memberlens.functions.birthdays.parse_birth_date`).
+    Header lines and blank lines are reported like any other line; with
+    ``header`` line 1 of each file is skipped. A final carriage return is
+    ignored by the checks but kept in ``line`` when the text was read with
+    ``keep_carriage_return``. Numbering splits large files across tasks
+    without moving the lines (see :mod:`memberlens.sources.lines`).
+    """
+    numbered = number_lines(text, value=value)
+    if header:
+        numbered = numbered.where(F.col("line_no") != 1)
+    parts = F.split(F.regexp_replace(F.col("line"), "\r\\z", ""), ",", -1)
+    first, second = F.get(parts, 0), F.get(parts, 1)
+    bad_id = (first != NULL_MARKER) & strict_int(first).isNull()
+    bad_date = (second != NULL_MARKER) & parse_birth_date(second).isNull()
+    reason = (
+        F.when(F.size(parts) != 2, F.lit("field_count"))
+        .when(bad_id, F.lit("bad_id"))
+        .when(bad_date, F.lit("bad_date"))
+    )
+    return numbered.select("file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -133,3 +133,19 @@ def test_birthday_table_left_alone_and_files_kept(spark, birthday_dir, tmp_path)
     assert read_birthday_table(spark, table).count() == sum(len(v) for v in BIRTHDAY_FILES.values())
     spark.sql(f"DROP TABLE {table}")
     assert sorted(os.listdir(root)) == sorted(BIRTHDAY_FILES)
+
+
+def test_malformed_birthday_lines(spark, birthday_dir):
+    from memberlens.sources import malformed_birthday_lines, read_text_lines
+
+    root, lines = birthday_dir
+    got = {(os.path.basename(r.file), r.line_no): r.reason
+           for r in malformed_birthday_lines(read_text_lines(spark, root, keep_carriage_return=True)).collect()}
+    assert got == {
+        ("one.csv", 1): "bad_id", ("one.csv", 5): "field_count", ("one.csv", 6): "bad_date",
+        ("one.csv", 7): "bad_id", ("one.csv", 8): "bad_id", ("one.csv", 9): "field_count",
+        ("one.csv", 10): "field_count", ("one.csv", 11): "bad_id",
+        ("two.csv", 3): "bad_id", ("two.csv", 4): "bad_id",
+    }
+    with_header = malformed_birthday_lines(read_text_lines(spark, root), header=True).collect()
+    assert ("one.csv", 1) not in {(os.path.basename(r.file), r.line_no) for r in with_header}
