@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs in :mod:`memberlens.plans.jobs` return.
+"""Expected-result SQL (DuckDB dialect) stating what the table jobs in :mod:`memberlens.plans.jobs` return.
 
 Each statement runs over views named ``members`` and ``birthdays`` and is
 written independently of the Spark plans (window functions instead of joins,

@@ -11,8 +11,8 @@ from memberlens.plans.birthday_report import REPORT_COLUMNS, birthday_reports
 
 AS_OF = dt.date(2024, 6, 15)
 
-# id, birth_date, expected month_day, age as of 2024-06-15, kept as upcoming.
-# The first row stands for a header line read as data.
+# Made-up birthday rows: id, birth_date, expected month_day, age as of
+# 2024-06-15, kept as upcoming. The first row stands for a header line read as data.
 BIRTHDAY_EDGE = [
     (None, "day", None, None, False),
     (1, "2001-06-15", "06-15", 23, False),

@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL in DuckDB, on the smallest scale and on the dirty tables."""
+"""Every table job against its expected-result SQL in DuckDB, on the smallest scale and on the dirty tables."""
 
 from __future__ import annotations
 

@@ -12,7 +12,8 @@ from memberlens.schemas import MEMBER_COLUMNS
 
 MEMBER_DDL = "email STRING, numPosts INT, yearSignup INT, referred STRING, ipAddress STRING"
 
-# Edge rows: the five member columns, then the expected enrichment at threshold 10000.
+# Made-up member rows with edge values: the five member columns, then the
+# expected enrichment at threshold 10000.
 USERS_EDGE = [
     ("a@p1.example", 10000, 2015, "r1|r2", "192.0.2.1", True, True, 2, 4, 3),
     ("b@p1.example", 9999, 2015, "", "192.000.002.9", False, True, 0, 4, 3),
@@ -55,7 +56,7 @@ def test_high_poster_default_threshold(users_edge):
     assert flags["c@p1.example"] is False
 
 
-def test_high_poster_reference_case(spark):
+def test_high_poster_at_ten_thousand(spark):
     df = _members(spark, [("x", 10101, 1, None, None), ("y", 505, 1, None, None), ("z", 1000, 1, None, None)])
     assert [r.high_posts for r in mops.high_poster_flag(df, 10000).orderBy("email").collect()] == [True, False, False]
 
@@ -99,14 +100,14 @@ def test_empty_input(spark):
     assert nops.ip_prefix24_counts(df).count() == 0
 
 
-def test_class_c_reference_case(spark):
+def test_class_c_frequency_small_case(spark):
     ips = ["192.1.1.1", "200.1.1.1", "224.4.3.1", "10.0.0.1", "192.9.9.9"]
     df = _members(spark, [(f"u{i}", 1, 1, None, ip) for i, ip in enumerate(ips)])
     got = [r.freqIPv4CFirst for r in nops.ip_class_c_frequency(df).orderBy("email").collect()]
     assert got == [2, 1, 0, 0, 2]
 
 
-def test_prefix24_reference_case(spark):
+def test_prefix24_frequency_small_case(spark):
     ips = ["192.168.1.1", "192.168.1.2", "224.4.3.1", "224.4.3.2", "10.0.3.1", "192.168.1.3"]
     df = _members(spark, [(f"u{i}", 1, 1, None, ip) for i, ip in enumerate(ips)])
     got = [r.freqIPv4First3Octets for r in nops.ip_prefix24_frequency(df).orderBy("email").collect()]

@@ -20,6 +20,7 @@ from memberlens.sources import (
 
 MEMBER_DDL = "email STRING, numPosts INT, yearSignup INT, referred STRING, ipAddress STRING"
 
+# Made-up member rows: a repeat, padding, commas and quotes, NULLs and non-ASCII text.
 ROWS = [
     ("a@x.example", 1, 2020, "m1|m2", "192.0.2.1"),
     ("a@x.example", 1, 2020, "m1|m2", "192.0.2.1"),
