@@ -80,31 +80,37 @@ def approx_ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "fre
                                  width: int = SKETCH_WIDTH, depth: int = SKETCH_DEPTH) -> DataFrame:
     """Append a count-min estimate of the rows in this row's /24 network; 0 without one.
 
-    The sketch is ``depth`` rows of ``width`` counters, aggregated in one pass
-    with partial aggregation; its size is fixed by the parameters, not by the
-    data or the number of networks. Each member row then probes ``depth``
-    broadcast counter tables and takes the smallest counter. The estimate is
-    never below the exact count, and rows of one network get the same value.
+    The sketch is ``depth`` rows of ``width`` counters; the broadcast table's
+    size is fixed by the parameters, not by the data or the number of
+    networks. Counters live in one table keyed by ``row * width + bucket``,
+    broadcast once and probed ``depth`` times by every member row; the
+    estimate is the smallest probed counter. It is never below the exact
+    count, and rows of one network get the same value.
     """
     code = fresh_name(df, "code")
-    keyed = df.withColumn(code, prefix24_code(ip))
-    bucket_names = [fresh_name(keyed, f"bucket{i}") for i in range(depth)]
-    probes = keyed.select(
-        "*",
-        *[F.pmod(F.xxhash64(F.col(code), F.lit(i)), F.lit(width)).alias(b) for i, b in enumerate(bucket_names)],
-    )
-    cells = (
-        probes.where(F.col(code).isNotNull())
-        .select(F.posexplode(F.array(*[F.col(b) for b in bucket_names])).alias("row", "bucket"))
-        .groupBy("row", "bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
+    cell, n, rows = fresh_name(df, "cell"), fresh_name(df, "n"), fresh_name(df, "rows")
+    probe_names = [fresh_name(df, f"probe{i}") for i in range(depth)]
+
+    def cells(key):
+        return [F.lit(i * width) + F.pmod(F.xxhash64(key, F.lit(i)), F.lit(width)) for i in range(depth)]
+
+    probes = df.withColumn(code, prefix24_code(ip))
+    probes = probes.select("*", *[c.alias(p) for c, p in zip(cells(F.col(code)), probe_names)])
+    # The sketch is linear in the counts, so rows are first counted per network
+    # (partially aggregated, never broadcast) and each network's count is then
+    # added to its depth counters.
+    per_network = probes.where(F.col(code).isNotNull()).groupBy(code).agg(F.count(F.lit(1)).alias(rows))
+    counters = (
+        per_network.select(F.explode(F.array(*cells(F.col(code)))).alias(cell), rows)
+        .groupBy(cell)
+        .agg(F.sum(rows).alias(n))
     )
     estimate_names = []
-    for i, b in enumerate(bucket_names):
-        est = fresh_name(probes, f"est{i}")
+    for i, p in enumerate(probe_names):
+        key, est = fresh_name(probes, f"key{i}"), fresh_name(probes, f"est{i}")
         estimate_names.append(est)
-        table = cells.where(F.col("row") == i).select(F.col("bucket").alias(b), F.col("n").alias(est))
-        probes = probes.join(F.broadcast(table), on=b, how="left")
+        table = F.broadcast(counters.select(F.col(cell).alias(key), F.col(n).alias(est)))
+        probes = probes.join(table, F.col(p) == F.col(key), "left")
     estimate = F.least(*[F.col(e) for e in estimate_names])
     return probes.select(
         *[F.col(f"`{c}`") for c in df.columns],
