@@ -16,6 +16,7 @@ from memberlens.sources.catalog import (
     read_path,
     read_table,
 )
+from memberlens.sources.feed_files import feed_files, read_feed_files
 from memberlens.sources.lines import number_lines, read_numbered_lines, read_text_lines
 from memberlens.sources.member_csv import malformed_member_lines, read_member_csv
 from memberlens.sources.workspace import new_database, new_location, shared_root
@@ -26,6 +27,7 @@ __all__ = [
     "birthday_rows",
     "create_table_if_absent",
     "export_csv",
+    "feed_files",
     "malformed_birthday_lines",
     "malformed_member_lines",
     "new_database",
@@ -34,6 +36,7 @@ __all__ = [
     "overwrite_table",
     "read_birthday_table",
     "read_csv_export",
+    "read_feed_files",
     "read_member_csv",
     "read_numbered_lines",
     "read_path",

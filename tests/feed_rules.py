@@ -80,3 +80,31 @@ def birthday_rows(lines: pd.DataFrame, header: bool = False) -> list[tuple]:
             second = parts[1] if len(parts) > 1 else None
             out.append((strict_int(first) if first != "\\N" else None, None if second == "\\N" else second))
     return out
+
+
+def feed_files(lines: pd.DataFrame) -> list[tuple]:
+    """(file, path_date, arrived_at to the millisecond, days_late, lines, data_lines, duplicate_of) per file."""
+    import datetime as dt
+
+    rows = []
+    arrived = lines.groupby("file")["arrived_at"].min()
+    content = {}
+    for name, file_rows in _files(lines):
+        stamp = pd.Timestamp(arrived[name]).floor("ms").to_pydatetime()
+        match = re.search(r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", name)
+        day = dt.date.fromisoformat(match.group(1)) if match else None
+        data, header_seen = 0, False
+        for _, raw in file_rows:
+            if _blank(_strip_cr(raw)):
+                continue
+            if header_seen:
+                data += 1
+            header_seen = True
+        rows.append([name, day, stamp, (stamp.date() - day).days if day else None, len(file_rows), data])
+        content.setdefault(tuple(file_rows), []).append((stamp, name))
+    first = {}
+    for copies in content.values():
+        original = min(copies)[1]
+        for _, name in copies:
+            first[name] = None if name == original else original
+    return [tuple(r + [first[r[0]]]) for r in rows]

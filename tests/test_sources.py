@@ -149,3 +149,23 @@ def test_malformed_birthday_lines(spark, birthday_dir):
     }
     with_header = malformed_birthday_lines(read_text_lines(spark, root), header=True).collect()
     assert ("one.csv", 1) not in {(os.path.basename(r.file), r.line_no) for r in with_header}
+
+
+def test_feed_files(spark, user_dir, tmp_path):
+    from memberlens.sources import read_feed_files
+
+    root, _ = user_dir
+    copy = os.path.join(root, "dt=2025-01-01", "a-redo.csv")
+    with open(os.path.join(root, "dt=2025-01-01", "a.csv"), "rb") as src, open(copy, "wb") as dst:
+        dst.write(src.read())
+    os.utime(os.path.join(root, "dt=2025-01-01", "a.csv"), (1_735_700_000, 1_735_700_000))
+    os.utime(os.path.join(root, "dt=2025-01-02", "b.csv"), (1_735_800_000, 1_735_800_000))
+    os.utime(copy, (1_736_000_000, 1_736_000_000))
+    rows = {os.path.basename(r.file): r for r in read_feed_files(spark, root).collect()}
+    assert set(rows) == {"a.csv", "b.csv", "a-redo.csv"}
+    assert rows["a-redo.csv"].duplicate_of.endswith("dt=2025-01-01/a.csv")
+    assert rows["a.csv"].duplicate_of is None and rows["b.csv"].duplicate_of is None
+    assert (rows["a.csv"].lines, rows["a.csv"].data_lines) == (11, 8)
+    assert (rows["b.csv"].lines, rows["b.csv"].data_lines) == (5, 3)
+    assert str(rows["a.csv"].path_date) == "2025-01-01"
+    assert rows["a-redo.csv"].days_late == 3
