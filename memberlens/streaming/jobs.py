@@ -21,6 +21,7 @@ run); otherwise the query keeps running with ``trigger_interval``.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,28 @@ from memberlens.sources.catalog import create_table_if_absent, overwrite_table
 from memberlens.sources.member_csv import member_csv_stream
 
 
+@contextlib.contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming aggregation keeps as many state partitions as
+    ``spark.sql.shuffle.partitions`` held when its checkpoint was created, and
+    adaptive execution does not coalesce them; size it to the state, not to a
+    batch job's shuffle. The query runs on its own copy of the session
+    settings taken at start, so the caller's setting is restored right after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer: DataStreamWriter, available_now: bool, trigger_interval: str) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
 
@@ -84,7 +107,8 @@ def stream_member_enrichment(spark: SparkSession, landing_dir: str, rows_dir: st
 
 
 def stream_prefix24_counts(members: DataFrame, counts_table: str, checkpoint: str, *,
-                           available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
+                           available_now: bool = True, trigger_interval: str = "1 minute",
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Maintain ``(prefix24, freq)`` in ``counts_table`` over a stream of member rows.
 
     The counts live in the state store (one entry per /24 network, at most
@@ -96,12 +120,13 @@ def stream_prefix24_counts(members: DataFrame, counts_table: str, checkpoint: st
         overwrite_table(batch, counts_table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now, trigger_interval).start()
+    with _state_partitions(members.sparkSession, state_partitions):
+        return _trigger(writer, available_now, trigger_interval).start()
 
 
 def stream_top_birthdays(spark: SparkSession, landing_dir: str, result_table: str, checkpoint: str, *,
                          k: int = DEFAULT_K, available_now: bool = True, trigger_interval: str = "1 minute",
-                         **source_options: str) -> StreamingQuery:
+                         state_partitions: int | None = None, **source_options: str) -> StreamingQuery:
     """Keep the ``k`` most common month-days of all landed birthday files in ``result_table``."""
     rows = birthday_text_stream(spark, landing_dir, **source_options)
     counts = (
@@ -115,7 +140,8 @@ def stream_top_birthdays(spark: SparkSession, landing_dir: str, result_table: st
         overwrite_table(top_k(batch, "birth_freq", "month_day", k), result_table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now, trigger_interval).start()
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, available_now, trigger_interval).start()
 
 
 def stream_upcoming_birthdays(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, *,
@@ -130,7 +156,8 @@ def stream_upcoming_birthdays(spark: SparkSession, landing_dir: str, table: str,
 
 def stream_birthday_day_counts(spark: SparkSession, landing_dir: str, counts_table: str, checkpoint: str, *,
                                as_of: _dt.date | str | None = None, available_now: bool = True,
-                               trigger_interval: str = "1 minute", **source_options: str) -> StreamingQuery:
+                               trigger_interval: str = "1 minute", state_partitions: int | None = None,
+                               **source_options: str) -> StreamingQuery:
     """Maintain ``(month_day, birth_freq, upcoming_freq)`` over all landed birthday files.
 
     One stateful aggregation feeds both rankings: ``birth_freq`` counts every
@@ -151,7 +178,8 @@ def stream_birthday_day_counts(spark: SparkSession, landing_dir: str, counts_tab
         overwrite_table(batch, counts_table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now, trigger_interval).start()
+    with _state_partitions(spark, state_partitions):
+        return _trigger(writer, available_now, trigger_interval).start()
 
 
 def birthday_reports_from_streams(spark: SparkSession, counts_table: str, upcoming_table: str,
