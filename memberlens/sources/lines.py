@@ -7,8 +7,8 @@ small per-split table (one row per file split, not per line) supplies the
 lines that precede each split in its file. The per-split table is broadcast:
 it holds one row per file split, at most ``total bytes / split bytes`` plus
 one per file. That count is fixed by the file listing, not by the number of
-lines, and equals the scan's task count, which Spark's driver already plans
-one entry for.
+lines, and is the number of file splits the scan plans, each of which Spark's
+driver already tracks.
 
 Both scans of the text files list the same files with the same splits in the
 same order, so a row's position is the same in both.
