@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from memberlens.functions.birthdays import age_on, as_date, horizon_date, month_day, parse_birth_date
+from memberlens.functions.birthdays import month_day
 from memberlens.operators.birthdays import DEFAULT_K, upcoming_birthday_rows
 from memberlens.operators.frequency import top_k
 from memberlens.operators.network import ip_prefix24_counts
+from memberlens.plans.birthday_report import birthday_day_counts
 from memberlens.plans.enrichment import ENRICHMENT_MIN_POSTS, enrich_members
 from memberlens.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA
 from memberlens.sources.birthday_text import birthday_text_stream
@@ -164,15 +165,8 @@ def stream_birthday_day_counts(spark: SparkSession, landing_dir: str, counts_tab
     row with the month-day, ``upcoming_freq`` those whose age changes by the
     horizon of the fixed ``as_of``.
     """
-    day = as_date(_fixed_day(as_of))
     rows = birthday_text_stream(spark, landing_dir, **source_options)
-    born = parse_birth_date("birth_date")
-    upcoming = age_on(born, horizon_date(day)) != age_on(born, day)
-    counts = (
-        rows.select(month_day("birth_date").alias("month_day"), F.coalesce(upcoming, F.lit(False)).alias("up"))
-        .groupBy("month_day")
-        .agg(F.count(F.lit(1)).alias("birth_freq"), F.count_if(F.col("up")).alias("upcoming_freq"))
-    )
+    counts = birthday_day_counts(rows, _fixed_day(as_of))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         overwrite_table(batch, counts_table)

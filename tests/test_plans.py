@@ -64,3 +64,11 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(nops.ip_prefix24_counts(read_members(spark, _folder())))
     assert "FileScan parquet [ipAddress" in plan
     assert "PartialAggregate" in plan or "partial_count" in plan
+
+
+def test_birthday_reports_share_one_aggregation(spark):
+    from memberlens.plans.birthday_report import birthday_reports
+
+    plan = _final_plan(birthday_reports(read_birthdays(spark, _folder()), "2024-06-15"))
+    assert "ReusedExchange" in plan
+    assert plan.count("FileScan parquet") == 2
