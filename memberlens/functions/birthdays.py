@@ -2,7 +2,7 @@
 
 The month-day key is plain text slicing with no date check, as birthday
 reports group by the day as written. Ages are whole 365.25-day years, which
-is ``days * 4 div 1461`` in exact integer arithmetic (truncated toward zero).
+is ``days * 4 / 1461`` truncated toward zero (see :func:`age_on`).
 """
 
 from __future__ import annotations
