@@ -150,3 +150,21 @@ def test_enrichment_ignores_partitioning(spark, users_edge):
     once = _sorted(enrich_members(users_edge).collect())
     again = _sorted(enrich_members(users_edge.repartition(7)).collect())
     assert once == again
+
+
+def test_enrichment_invariants_on_dirty_table(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from conftest import data_root
+    from memberlens.plans.jobs import read_members
+
+    members = read_members(spark, os.path.join(data_root(), "odd"))
+    out = enrich_members(members)
+    appended = ["high_posts", "maxYearSignup", "n_referred", "freqIPv4CFirst", "freqIPv4First3Octets"]
+    nulls = out.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in appended]).first()
+    assert all(v == 0 for v in nulls)
+    before = members.groupBy(*MEMBER_COLUMNS).count()
+    after = out.groupBy(*MEMBER_COLUMNS).count()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
