@@ -17,8 +17,12 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def read_path(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
-    """A file dataset at any Hadoop path (local, ``hdfs://``, ``s3a://``), Parquet by default."""
+def read_path(spark: SparkSession, path: str, format: str | None = None, **options: str) -> DataFrame:
+    """A file dataset at any Hadoop path (local, ``hdfs://``, ``s3a://``).
+
+    Without ``format`` the session's default data source is used
+    (``spark.sql.sources.default``, Parquet unless configured otherwise).
+    """
     return spark.read.load(path, format=format, **options)
 
 
