@@ -16,7 +16,7 @@ from memberlens.operators import members as mops
 from memberlens.operators import network as nops
 from memberlens.plans.birthday_report import birthday_reports
 from memberlens.plans.enrichment import enrich_members
-from memberlens.schemas import MEMBER_SCHEMA, schema_conform
+from memberlens.schemas import BIRTHDAY_SCHEMA, MEMBER_SCHEMA, schema_conform
 from memberlens.sources.catalog import overwrite_table, read_table
 from memberlens.sources.workspace import new_database
 
@@ -26,13 +26,13 @@ MONTH_END_AS_OF = _dt.date(2024, 4, 30)
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed members table of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/members.parquet")
+    """The typed members table of ``data_dir``, read under the declared schema (no inference job)."""
+    return spark.read.schema(MEMBER_SCHEMA).parquet(f"{data_dir.rstrip('/')}/members.parquet")
 
 
 def read_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed birthdays table of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/birthdays.parquet")
+    """The typed birthdays table of ``data_dir``, read under the declared schema (no inference job)."""
+    return spark.read.schema(BIRTHDAY_SCHEMA).parquet(f"{data_dir.rstrip('/')}/birthdays.parquet")
 
 
 # Members: flags, keys and frequencies appended to every row.
@@ -70,7 +70,9 @@ def approximate_prefix24_frequency(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def conform_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_conform(read_members(spark, data_dir), MEMBER_SCHEMA)
+    """Bind the members table, under the schema its files declare, to the member record."""
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/members.parquet")
+    return schema_conform(stored, MEMBER_SCHEMA)
 
 
 # Members: aggregates.
