@@ -71,9 +71,19 @@ def ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "freqIPv4Fi
     return attach_frequency(df, prefix24_code(ip), out, broadcast_counts=True, counts_from=counts_from)
 
 
-def approx_distinct_prefix24(df: DataFrame, *, ip: str = IP, rsd: float = 0.01) -> DataFrame:
-    """One row ``n_networks``: a HyperLogLog++ estimate of the distinct /24 networks."""
-    return df.agg(F.approx_count_distinct(prefix24_code(ip), rsd=rsd).cast("double").alias("n_networks"))
+# log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct_prefix24(df: DataFrame, *, ip: str = IP, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row ``n_networks``: a HyperLogLog estimate of the distinct /24 networks.
+
+    Each task keeps a sketch of ``2^lg_k`` buckets (16 KB at the default) and
+    the sketches merge, so memory is fixed whatever the data. NULL keys are
+    not counted.
+    """
+    sketch = F.hll_sketch_agg(prefix24_code(ip), lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_networks"))
 
 
 def approx_ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "freq_est",
