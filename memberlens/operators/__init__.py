@@ -16,6 +16,7 @@ from memberlens.operators.members import (
     peak_signup_year_flag,
     peak_signup_years,
     posts_by_provider,
+    provider_post_share,
     referral_count,
     signup_year_counts,
 )
@@ -49,6 +50,7 @@ __all__ = [
     "peak_signup_year_flag",
     "peak_signup_years",
     "posts_by_provider",
+    "provider_post_share",
     "rarest_upcoming_birthdays",
     "referral_count",
     "signup_year_counts",

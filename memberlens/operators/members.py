@@ -96,3 +96,21 @@ def posts_by_provider(df: DataFrame, *, provider: str | None = None, email: str
     """
     key = F.col(provider) if provider else email_provider(email)
     return df.groupBy(key.alias("provider")).agg(F.sum(F.col(posts)).cast("long").alias("totalPosts"))
+
+
+def provider_post_share(df: DataFrame, *, email: str = "email", posts: str = "numPosts") -> DataFrame:
+    """``(provider, members, totalPosts, post_share)`` per e-mail provider.
+
+    ``members`` counts rows (repeats included), ``totalPosts`` sums non-NULL
+    posts (NULL when all are NULL) and ``post_share`` is ``totalPosts`` over
+    the posts of all members (NULL when there are none). Providers are grouped
+    as in :func:`posts_by_provider`; a dominant provider costs one partial row
+    per task. The grand total is one narrow aggregation job whose single value
+    is inlined, so no join is needed.
+    """
+    grand = df.agg(F.sum(F.col(posts)).cast("long").alias("all_posts")).first()["all_posts"]
+    per_provider = df.groupBy(email_provider(email).alias("provider")).agg(
+        F.count(F.lit(1)).alias("members"), F.sum(F.col(posts)).cast("long").alias("totalPosts")
+    )
+    share = F.col("totalPosts") / F.lit(grand) if grand else F.lit(None).cast("double")
+    return per_provider.select("provider", "members", "totalPosts", share.alias("post_share"))

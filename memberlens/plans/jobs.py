@@ -101,6 +101,10 @@ def total_posts_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return mops.posts_by_provider(read_members(spark, data_dir))
 
 
+def provider_shares_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mops.provider_post_share(read_members(spark, data_dir))
+
+
 # Members: the enrichment stored as a table.
 
 def enrich_and_store_members(spark: SparkSession, data_dir: str, output_table: str = "users_output",

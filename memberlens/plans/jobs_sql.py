@@ -94,6 +94,20 @@ FROM members GROUP BY 1
 
 # Every member row, repeats kept, under the five declared columns: what the
 # conform step, a stored users table and a Parquet round trip all return.
+PROVIDER_POST_SHARE_SQL = """
+WITH p AS (
+  SELECT CASE WHEN email IS NULL THEN NULL
+              WHEN strpos(email, '@') = 0 THEN ''
+              ELSE split_part(email, '@', 2) END AS provider,
+    CAST(count(*) AS BIGINT) AS members, CAST(sum(numPosts) AS BIGINT) AS totalPosts
+  FROM members GROUP BY 1
+)
+SELECT provider, members, totalPosts,
+  CASE WHEN (SELECT sum(totalPosts) FROM p) <> 0
+       THEN CAST(totalPosts AS DOUBLE) / (SELECT sum(totalPosts) FROM p) END AS post_share
+FROM p
+"""
+
 MEMBER_ROWS_SQL = """
 SELECT email, numPosts, yearSignup, referred, ipAddress FROM members
 """
