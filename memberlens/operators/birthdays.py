@@ -58,13 +58,15 @@ def upcoming_birthday_rows(df: DataFrame, as_of: AsOf = None, *, months: int = D
 
 def upcoming_birthdays(df: DataFrame, as_of: AsOf = None, *, months: int = DEFAULT_HORIZON_MONTHS,
                        birth_date: str = "birth_date", id_col: str = "id") -> DataFrame:
-    """Upcoming-birthday rows ordered by ``month_day`` text, then ``id``.
+    """Upcoming-birthday rows ordered by ``month_day`` text, then ``id``, then ``birth_date``.
 
-    The order is a distributed range sort on both columns, so a placeholder
-    day shared by many people is split across tasks by ``id``.
+    ``birth_date`` only breaks ties between rows of one id with another
+    year, so the order is total up to identical rows. The order is a
+    distributed range sort on these columns, so a placeholder day shared by
+    many people is split across tasks by ``id``.
     """
     rows = upcoming_birthday_rows(df, as_of, months=months, birth_date=birth_date, id_col=id_col)
-    return rows.orderBy(F.col("month_day").asc(), F.col(id_col).asc())
+    return rows.orderBy(F.col("month_day").asc(), F.col(id_col).asc(), F.col(birth_date).asc())
 
 
 def birthday_month_day_counts(df: DataFrame, *, birth_date: str = "birth_date") -> DataFrame:

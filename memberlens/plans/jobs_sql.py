@@ -160,12 +160,12 @@ BIRTHDAY_MONTH_DAY_SQL = birthday_sql("SELECT id, birth_date, month_day FROM age
 AGE_AT_DATE_SQL = birthday_sql("SELECT id, birth_date, age FROM aged")
 
 UPCOMING_BIRTHDAYS_SQL = birthday_sql(
-    "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST"
+    "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST, birth_date"
 )
 
 # As of the last day of April the eleven-month horizon is the last day of March.
 UPCOMING_BIRTHDAYS_MONTH_END_SQL = birthday_sql(
-    "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST",
+    "SELECT id, birth_date, month_day FROM aged WHERE age <> horizon_age ORDER BY month_day, id NULLS FIRST, birth_date",
     as_of="2024-04-30",
     horizon="2025-03-31",
 )

@@ -29,8 +29,8 @@ CASES = [
     (jobs.enrich_and_store_members, sql.ENRICH_MEMBERS_SQL, False),
     (jobs.tag_month_day, sql.BIRTHDAY_MONTH_DAY_SQL, False),
     (jobs.age_on_report_date, sql.AGE_AT_DATE_SQL, False),
-    (jobs.list_upcoming_birthdays, sql.UPCOMING_BIRTHDAYS_SQL, (2, 0)),
-    (jobs.list_upcoming_birthdays_from_month_end, sql.UPCOMING_BIRTHDAYS_MONTH_END_SQL, (2, 0)),
+    (jobs.list_upcoming_birthdays, sql.UPCOMING_BIRTHDAYS_SQL, True),
+    (jobs.list_upcoming_birthdays_from_month_end, sql.UPCOMING_BIRTHDAYS_MONTH_END_SQL, True),
     (jobs.count_birthdays_per_day, sql.BIRTHDAY_MONTH_DAY_COUNTS_SQL, False),
     (jobs.most_common_birthdays, sql.TOP_BIRTHDAYS_SQL, True),
     (jobs.rarest_upcoming_birthdays, sql.RAREST_UPCOMING_BIRTHDAYS_SQL, True),
