@@ -2,6 +2,7 @@
 
 from memberlens.streaming.jobs import (
     birthday_reports_from_streams,
+    enrichment_batch_writer,
     stream_birthday_day_counts,
     stream_member_enrichment,
     stream_prefix24_counts,
@@ -12,6 +13,7 @@ from memberlens.streaming.jobs import (
 
 __all__ = [
     "birthday_reports_from_streams",
+    "enrichment_batch_writer",
     "stream_birthday_day_counts",
     "stream_member_enrichment",
     "stream_prefix24_counts",

@@ -86,6 +86,23 @@ def stream_users_into_table(spark: SparkSession, landing_dir: str, table: str, c
     return _trigger(writer, available_now, trigger_interval).toTable(table)
 
 
+def enrichment_batch_writer(spark: SparkSession, rows_dir: str, output_table: str,
+                            min_posts: int = ENRICHMENT_MIN_POSTS):
+    """The micro-batch step of :func:`stream_member_enrichment`, safe to replay.
+
+    Stores the batch's rows under ``rows_dir/batch_id=<id>``, replacing that
+    folder, then overwrites ``output_table`` with the enrichment of all stored
+    rows. Running it again for the same batch id leaves the same state.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
+        stored = spark.read.parquet(rows_dir).select(*MEMBER_COLUMNS)
+        if not overwrite_table(enrich_members(stored, min_posts), output_table):
+            raise RuntimeError(f"table {output_table} is missing after the write")
+
+    return process
+
+
 def stream_member_enrichment(spark: SparkSession, landing_dir: str, rows_dir: str, output_table: str,
                              checkpoint: str, *, min_posts: int = ENRICHMENT_MIN_POSTS,
                              available_now: bool = True, trigger_interval: str = "1 minute",
@@ -96,13 +113,8 @@ def stream_member_enrichment(spark: SparkSession, landing_dir: str, rows_dir: st
     (overwriting that folder, so a replayed batch leaves one copy) and then
     overwrites ``output_table`` with the enrichment of all stored rows.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-        stored = spark.read.parquet(rows_dir).select(*MEMBER_COLUMNS)
-        if not overwrite_table(enrich_members(stored, min_posts), output_table):
-            raise RuntimeError(f"table {output_table} is missing after the write")
-
     rows = member_csv_stream(spark, landing_dir, **source_options).select(*MEMBER_COLUMNS)
+    process = enrichment_batch_writer(spark, rows_dir, output_table, min_posts)
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now, trigger_interval).start()
 

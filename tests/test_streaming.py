@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from compare import same_rows
 from memberlens.operators.birthdays import top_birthdays
 from memberlens.plans.birthday_report import birthday_reports
@@ -110,3 +112,22 @@ def test_birthday_streams(spark, tmp_path):
     report = jobs.birthday_reports_from_streams(spark, counts, upcoming)
     ok, msg = same_rows(_rows(report), _rows(birthday_reports(batch, AS_OF)))
     assert ok, msg
+
+
+def test_enrichment_batch_replay_is_idempotent(spark, tmp_path):
+    landing = str(tmp_path / "users")
+    _land(landing, USER_FILES)
+    scanned = read_member_csv(spark, landing)
+    table = f"{new_database(spark, 'test')}.users_output"
+    rows_dir = new_location(spark, "test-rows")
+    process = jobs.enrichment_batch_writer(spark, rows_dir, table)
+    early = F.coalesce(F.col("email") < "c", F.lit(False))
+    first, second = scanned.where(early), scanned.where(~early)
+    process(first, 0)
+    process(second, 1)
+    once = _rows(spark.table(table))
+    process(second, 1)
+    process(second, 1)
+    assert sorted(_rows(spark.table(table)), key=str) == sorted(once, key=str)
+    ok, msg = same_rows(once, _rows(enrich_members(scanned)))
+    assert ok, msg
