@@ -9,6 +9,7 @@ from memberlens.operators.birthdays import (
     top_birthdays,
     upcoming_birthday_rows,
     upcoming_birthdays,
+    upcoming_birthdays_by_month,
 )
 from memberlens.operators.frequency import attach_frequency, key_counts, top_k
 from memberlens.operators.members import (
@@ -58,4 +59,5 @@ __all__ = [
     "top_k",
     "upcoming_birthday_rows",
     "upcoming_birthdays",
+    "upcoming_birthdays_by_month",
 ]

@@ -102,3 +102,27 @@ def approx_top_birthdays(df: DataFrame, k: int = DEFAULT_K, *, birth_date: str =
         sketch.select(F.explode("top").alias("t"))
         .select(F.col("t.item").alias("month_day"), F.col("t.count").cast("double").alias("birth_freq_est"))
     )
+
+
+def upcoming_birthdays_by_month(df: DataFrame, as_of: AsOf = None, *, months: int = DEFAULT_HORIZON_MONTHS,
+                                birth_date: str = "birth_date", id_col: str = "id") -> DataFrame:
+    """``(year, month, births)``: upcoming birthdays per calendar month of their next occurrence.
+
+    Rows are those of :func:`upcoming_birthdays`. A birthday whose month and
+    day come on or after ``as_of``'s falls in ``as_of``'s year, otherwise in the
+    next year; rows are ordered by that year and month, so the list starts at
+    the as-of month. At most 12 groups, partially aggregated.
+    """
+    day = _as_of(as_of)
+    rows = upcoming_birthday_rows(df, as_of, months=months, birth_date=birth_date, id_col=id_col)
+    born = parse_birth_date(birth_date)
+    later_this_year = (F.month(born) > F.month(day)) | (
+        (F.month(born) == F.month(day)) & (F.dayofmonth(born) >= F.dayofmonth(day))
+    )
+    year = F.year(day) + F.when(later_this_year, F.lit(0)).otherwise(F.lit(1))
+    return (
+        rows.select(year.alias("year"), F.month(born).alias("month"))
+        .groupBy("year", "month")
+        .agg(F.count(F.lit(1)).alias("births"))
+        .orderBy("year", "month")
+    )

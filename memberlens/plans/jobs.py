@@ -140,6 +140,11 @@ def list_upcoming_birthdays_from_month_end(spark: SparkSession, data_dir: str,
     return bops.upcoming_birthdays(read_birthdays(spark, data_dir), as_of)
 
 
+def count_upcoming_birthdays_per_month(spark: SparkSession, data_dir: str,
+                                       as_of: _dt.date = REPORT_AS_OF) -> DataFrame:
+    return bops.upcoming_birthdays_by_month(read_birthdays(spark, data_dir), as_of)
+
+
 def count_birthdays_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return bops.birthday_month_day_counts(read_birthdays(spark, data_dir))
 

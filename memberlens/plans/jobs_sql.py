@@ -170,6 +170,12 @@ UPCOMING_BIRTHDAYS_MONTH_END_SQL = birthday_sql(
     horizon="2025-03-31",
 )
 
+UPCOMING_BIRTHDAYS_BY_MONTH_SQL = birthday_sql(
+    "SELECT CAST(CASE WHEN month(born) > 6 OR (month(born) = 6 AND day(born) >= 15) THEN 2024 ELSE 2025 END "
+    "AS INTEGER) AS year, CAST(month(born) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS births "
+    "FROM aged WHERE age <> horizon_age GROUP BY 1, 2 ORDER BY 1, 2"
+)
+
 BIRTHDAY_MONTH_DAY_COUNTS_SQL = birthday_sql(
     "SELECT month_day, CAST(count(*) AS BIGINT) AS birth_freq FROM aged "
     "WHERE month_day IS NOT NULL GROUP BY month_day"

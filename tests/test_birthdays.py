@@ -105,3 +105,8 @@ def test_approx_top_birthdays_is_close(birthdays):
     got = {r.month_day: r.birth_freq_est for r in bops.approx_top_birthdays(birthdays).collect()}
     assert len(got) == 3
     assert got["05-15"] == 2.0 and got["12-01"] == 2.0
+
+
+def test_upcoming_by_month(birthdays):
+    got = [tuple(r) for r in bops.upcoming_birthdays_by_month(birthdays, AS_OF).collect()]
+    assert got == [(2024, 6, 1), (2024, 12, 1), (2025, 2, 2), (2025, 3, 1), (2025, 5, 1)]

@@ -32,6 +32,7 @@ CASES = [
     (jobs.list_upcoming_birthdays, sql.UPCOMING_BIRTHDAYS_SQL, True),
     (jobs.list_upcoming_birthdays_from_month_end, sql.UPCOMING_BIRTHDAYS_MONTH_END_SQL, True),
     (jobs.count_birthdays_per_day, sql.BIRTHDAY_MONTH_DAY_COUNTS_SQL, False),
+    (jobs.count_upcoming_birthdays_per_month, sql.UPCOMING_BIRTHDAYS_BY_MONTH_SQL, True),
     (jobs.most_common_birthdays, sql.TOP_BIRTHDAYS_SQL, True),
     (jobs.rarest_upcoming_birthdays, sql.RAREST_UPCOMING_BIRTHDAYS_SQL, True),
     (jobs.birthday_reports_from_table, sql.BIRTHDAY_REPORT_TABLE_SQL, False),
