@@ -95,3 +95,15 @@ def test_schema_conform(spark, members):
         schema_conform(members.withColumn("numPosts", F.col("numPosts").cast("bigint")))
     with pytest.raises(SchemaMismatchError):
         schema_conform(members.withColumn("yearSignup", F.col("yearSignup").cast("string")))
+
+
+def test_single_file_export_and_formatted_path_scan(spark, members):
+    import os
+
+    path = new_location(spark, "test-one-csv")
+    assert export_csv(members.repartition(4), path, single_file=True)
+    local = path.replace("file:", "")
+    assert len([f for f in os.listdir(local) if f.startswith("part-")]) == 1
+    back = read_path(spark, path, format="csv", header="true")
+    assert back.columns == members.columns
+    assert back.count() == len(ROWS)
