@@ -123,3 +123,31 @@ def test_feed_files(spark, user_dir, tmp_path):
     assert (rows["b.csv"].lines, rows["b.csv"].data_lines) == (5, 3)
     assert str(rows["a.csv"].path_date) == "2025-01-01"
     assert rows["a-redo.csv"].days_late == 3
+
+
+def test_large_csv_file_split_across_tasks(spark, tmp_path):
+    # Made-up users lines, some deliberately malformed, in one file large enough to split.
+    lines = ["email,numPosts,yearSignup,referred,ipAddress"]
+    for i in range(3000):
+        if i % 97 == 0:
+            lines.append(f"bad{i}@x.example,N/A,2020")
+        elif i % 89 == 0:
+            lines.append("")
+        else:
+            lines.append(f"u{i}@x.example,{i},{2000 + i % 25},m{i}|m{i + 1},192.0.{i % 7}.{i % 250}")
+    root = str(tmp_path / "big")
+    written = write_files(root, {"dt=2025-01-01/big.csv": lines})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        scanned = read_member_csv(spark, root)
+        assert scanned.rdd.getNumPartitions() > 4
+        ok, msg = same_rows([tuple(r) for r in scanned.collect()], member_scan(written))
+        assert ok, msg
+        report = [(os.path.basename(r.file), r.line_no, r.line, r.reason)
+                  for r in malformed_member_lines(spark, root).collect()]
+        expected = [(os.path.basename(f), n, line, why) for f, n, line, why in member_malformed(written)]
+        ok, msg = same_rows(report, expected)
+        assert ok, msg
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
