@@ -131,3 +131,15 @@ def test_enrichment_batch_replay_is_idempotent(spark, tmp_path):
     assert sorted(_rows(spark.table(table)), key=str) == sorted(once, key=str)
     ok, msg = same_rows(once, _rows(enrich_members(scanned)))
     assert ok, msg
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, tmp_path):
+    landing = str(tmp_path / "birthday")
+    _land(landing, BIRTHDAY_FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table = f"{new_database(spark, 'test')}.top"
+    _run(jobs.stream_top_birthdays(spark, landing, table, new_location(spark, "test-ck"), state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    batch = birthday_rows(spark.read.text(landing))
+    ok, msg = same_rows(_rows(spark.table(table)), _rows(top_birthdays(batch)), ordered=True)
+    assert ok, msg
