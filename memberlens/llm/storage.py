@@ -1,0 +1,19 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from memberlens.sources.workspace import new_location
+
+
+def store(frame: DataFrame, stem: str, compression: str = "snappy") -> DataFrame:
+    """Write ``frame`` as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage: a lost executor costs a re-read of the files, not a
+    re-run of what led to them, and several readers share one computation.
+    """
+    spark = frame.sparkSession
+    path = new_location(spark, stem)
+    frame.write.option("compression", compression).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
