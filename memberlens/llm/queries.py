@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlens.llm import mixing, near_dedup, packing, sharding
+from memberlens.llm import mixing, near_dedup, packing, sharding, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-identical embeddings of each label."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model trained on the labels outside the held-out quarter."""
+    documents = _table(spark, data_dir, "documents")
+    return toxicity.score_documents(documents, toxicity.train(documents, _table(spark, data_dir, "labels")))

@@ -35,8 +35,8 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and 64-bit hash of each word of UTF-8 text."""
+def word_hashes(text: bytes, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of each word of UTF-8 text, or of its first ``prefix`` bytes."""
     starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
     data = np.frombuffer(text, dtype=np.uint8)
     while at < len(data):
@@ -49,28 +49,32 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         inside = ~_SPACE[part]
         start = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
         if len(start):
-            sums = np.add.reduceat(_LETTER[part] * _powers(_STEP, len(part)), start)
+            letters = _LETTER[part]
+            if prefix is not None:
+                place = np.arange(start[0], len(part)) - np.repeat(start, np.diff(start, append=len(part)))
+                letters[start[0] :][place >= prefix] = 0
+            sums = np.add.reduceat(letters * _powers(_STEP, len(part)), start)
             hashes.append(mix(sums * _powers(_BACK, len(part))[start]))
             starts.append(start + at)
         at = end
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def _joined(texts: list[str | None]) -> Iterator[tuple[int, bytes, np.ndarray]]:
-    """Texts joined by line feeds into parts of about ``CHUNK`` bytes: first text, bytes, where each text starts."""
-    first, parts, length = 0, [], 0
+def _joined(texts: list[str | None]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Texts joined by line feeds into parts of about ``CHUNK`` bytes, with where each text starts."""
+    parts, length = [], 0
     for at, text in enumerate(texts):
         parts.append((text or "").encode("utf-8", "replace"))
         length += len(parts[-1]) + 1
         if length >= CHUNK or at == len(texts) - 1:
-            yield first, b"\n".join(parts), np.cumsum([0, *(len(p) + 1 for p in parts[:-1])])
-            first, parts, length = at + 1, [], 0
+            yield b"\n".join(parts), np.cumsum([0, *(len(p) + 1 for p in parts[:-1])])
+            parts, length = [], 0
 
 
-def words_by_text(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """Hashes of the words of each text, in order."""
-    for _, joined, begins in _joined(texts):
-        starts, hashes = word_hashes(joined)
+def words_by_text(texts: list[str | None], prefix: int | None = None) -> Iterator[np.ndarray]:
+    """Hashes of the words of each text, or of their first ``prefix`` bytes, in order."""
+    for joined, begins in _joined(texts):
+        starts, hashes = word_hashes(joined, prefix)
         yield from np.split(hashes, np.searchsorted(starts, begins[1:]))
 
 
