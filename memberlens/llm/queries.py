@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlens.llm import mixing, near_dedup, packing, sharding, toxicity, vector_dedup
+from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model trained on the labels outside the held-out quarter."""
     documents = _table(spark, data_dir, "documents")
     return toxicity.score_documents(documents, toxicity.train(documents, _table(spark, data_dir, "labels")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return personal_data.span_report(_table(spark, data_dir, "documents"))
+
+
+def search_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every twentieth one."""
+    documents = _table(spark, data_dir, "documents")
+    return text_search.search(documents, documents.where("doc_id % 20 = 0"))
