@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, toxicity, vector_dedup
+from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, toxicity, training_order, vector_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def search_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for the whole text of every twentieth one."""
     documents = _table(spark, data_dir, "documents")
     return text_search.search(documents, documents.where("doc_id % 20 = 0"))
+
+
+def write_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens as binary shards in a shuffled training order."""
+    return training_order.training_shards(_table(spark, data_dir, "documents"))
