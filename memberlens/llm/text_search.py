@@ -1,11 +1,12 @@
 """Exact BM25 top-k search over shards of an inverted index with block-max pruning.
 
-Each shard keeps, besides its postings, the highest impact of a term in every
-block of neighbouring documents. Their weighted sum bounds the score of all
-documents of a block. Blocks are scored from the highest bound down until no
-bound reaches the k-th best score, so skipped blocks cannot change the result.
-Term weights come from all documents, which makes scores comparable across
-shards and the merged result exact.
+Frequent words would make a search read most postings of a shard. Instead,
+each shard keeps the highest impact of every frequent word in each block of
+neighbouring documents. Rare words are scored in full, and the bounds of the
+frequent ones are added: only documents whose sum reaches the k-th best score
+are scored exactly, so the others cannot change the result. Word weights come
+from all documents, which makes scores comparable across shards and the merged
+result exact.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from memberlens.llm.storage import store
 K1, B = 1.2, 0.75
 #: Documents that share a bound.
 BLOCK = 16
-#: Blocks scored before bounds are compared with the results again; doubles each time.
-FIRST_BLOCKS = 8
+#: A word in more than this part of a shard's documents is frequent.
+FREQUENT = 0.15
+#: Documents scored first, per result asked for, to learn what the others must reach.
+PROBES = 8
+#: Queries whose bounds are computed at once.
+QUERIES = 256
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -34,7 +39,7 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """Postings of one shard's documents, by term, then document."""
+    """Postings of one shard's rare words, and impacts and bounds of its frequent ones."""
 
     def __init__(self, ids: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarray, mean_length: float):
         order = np.lexsort((ids, lengths))  # neighbours of like length have like impacts, which tightens the bounds
@@ -47,46 +52,44 @@ class Shard:
         by_term = np.argsort(term, kind="stable")
         term, self.doc = term[by_term], doc[by_term]
         self.impact = (count * (K1 + 1) / (count + np.repeat(norm, sizes)))[by_term]
-        new_term = np.concatenate(([True], term[1:] != term[:-1]))[: len(term)]
-        block = self.doc // BLOCK
-        self.run = np.flatnonzero(new_term | np.concatenate(([True], block[1:] != block[:-1]))[: len(term)])
-        self.run_size = np.diff(self.run, append=len(term))
-        self.run_block = block[self.run]
-        self.run_most = np.maximum.reduceat(self.impact, self.run) if len(term) else self.impact
-        self.terms = term[new_term]
-        self.term_run = np.searchsorted(self.run, np.append(np.flatnonzero(new_term), len(term)))
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents; ties go to the smaller id."""
-        place = np.searchsorted(self.terms, terms)
-        known = place < len(self.terms)
-        known[known] = self.terms[place[known]] == terms[known]
-        place, weights = place[known], weights[known]
-        runs_of = self.term_run[place + 1] - self.term_run[place]
-        runs = _spread(self.term_run[place], runs_of)
-        weight = np.repeat(weights, runs_of)
-        bound = np.bincount(self.run_block[runs], weight * self.run_most[runs], len(self.ids) // BLOCK + 1)
-        ranked = np.argsort(-bound, kind="stable")
-        ranked = ranked[bound[ranked] > 0]
-        rank = np.full(len(bound), len(bound))
-        rank[ranked] = np.arange(len(ranked))
-        turn = rank[self.run_block[runs]]
-        best_docs, best, at, step = np.empty(0, np.int64), np.empty(0), 0, FIRST_BLOCKS
-        while at < len(ranked):
-            least = best[-1] * (1 - 1e-9) if len(best) == k else 0.0
-            end = min(at + step, int(np.searchsorted(-bound[ranked], -least, side="right")))
-            if end <= at:
-                break
-            here = np.flatnonzero((turn >= at) & (turn < end))
-            sizes = self.run_size[runs[here]]
-            posting = _spread(self.run[runs[here]], sizes)
-            scores = np.bincount(self.doc[posting], np.repeat(weight[here], sizes) * self.impact[posting], len(self.ids))
-            found = np.flatnonzero(scores)
-            docs, values = np.concatenate([best_docs, found]), np.concatenate([best, scores[found]])
-            order = np.lexsort((self.ids[docs], -values))[:k]
-            best_docs, best = docs[order], values[order]
-            at, step = end, 2 * step
-        return self.ids[best_docs], best
+        self.terms, self.first, self.size = np.unique(term, return_index=True, return_counts=True)
+        frequent = np.flatnonzero(self.size > max(BLOCK, FREQUENT * len(ids)))
+        self.column = np.full(len(self.terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.frequent = np.zeros((-(-len(ids) // BLOCK) * BLOCK, len(frequent)))
+        for column, at in enumerate(frequent):
+            postings = slice(self.first[at], self.first[at] + self.size[at])
+            self.frequent[self.doc[postings], column] = self.impact[postings]
+        self.most = self.frequent.reshape(-1, BLOCK, len(frequent)).max(axis=1)
+
+    def _known(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
+        return place[known], weights[known]
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the ``k`` best documents for each (terms, weights); ties go to the smaller id."""
+        found = [self._known(*query) for query in queries]
+        wanted = np.zeros((self.frequent.shape[1], len(found)))
+        for at, (place, weights) in enumerate(found):
+            column = self.column[place]
+            wanted[column[column >= 0], at] = weights[column >= 0]
+        bounds = self.most @ wanted
+        for at, (place, weights) in enumerate(found):
+            rare = self.column[place] < 0
+            sizes = self.size[place[rare]]
+            postings = _spread(self.first[place[rare]], sizes)
+            scores = np.bincount(self.doc[postings], np.repeat(weights[rare], sizes) * self.impact[postings], len(self.ids))
+            most = (scores + np.repeat(bounds[:, at], BLOCK)[: len(scores)]) * (1 + 1e-9)
+            exact = lambda docs, scores=scores, at=at: scores[docs] + self.frequent[docs] @ wanted[:, at]
+            least = 0.0
+            if len(most) > PROBES * k:
+                least = np.partition(exact(np.argpartition(-most, PROBES * k)[: PROBES * k]), -k)[-k]
+            docs = np.flatnonzero((most >= least) & (most > 0))
+            values = exact(docs)
+            docs, values = docs[values > 0], values[values > 0]
+            order = np.lexsort((self.ids[docs], -values.round(9)))[:k]
+            yield self.ids[docs[order]], values[order]
 
 
 def document_terms(documents: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def _weighted(queries: DataFrame, rows: DataFrame, total: int) -> DataFrame:
     return pairs.select("query_id", F.col("pairs.term").alias("query_terms"), F.col("pairs.weight").alias("weights"))
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_documents: int = 32768) -> DataFrame:
+def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_documents: int = 24576) -> DataFrame:
     """The ``k`` best documents for each query: ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     Both tables hold ``doc_id`` and ``text``; whole texts are used, a query's
@@ -142,7 +145,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_document
     empty text matches nothing, a query without a match has no row, and rows
     without a ``doc_id`` are left out.
     """
-    rows = store(document_terms(documents.where("doc_id is not null")), "terms")
+    rows = document_terms(documents.where("doc_id is not null"))
     total, mean = rows.agg(F.count(F.lit(1)), F.avg("length")).first()
     shards = max(1, -(-total // shard_documents))
     asked = document_terms(queries.where("doc_id is not null")).dropDuplicates(["doc_id"])
@@ -167,9 +170,11 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_document
                     index = Shard(docs["doc_id"].to_numpy(np.int64), terms, counts, docs["length"].to_numpy(float), mean or 1.0)
                     held, docs = [], None
                 if index is not None:
-                    for query, terms, weights in zip(group["query_id"], group["query_terms"], group["weights"], strict=True):
-                        ids, scores = index.top(np.asarray(terms, np.int64), np.asarray(weights, float), k)
-                        yield pd.DataFrame({"query_id": np.full(len(ids), query, np.int64), "doc_id": ids, "score": scores})
+                    for at in range(0, len(group), QUERIES):
+                        asked = group.iloc[at : at + QUERIES]
+                        pairs = [(np.asarray(t, np.int64), np.asarray(w, float)) for t, w in zip(asked["query_terms"], asked["weights"], strict=True)]
+                        for query, (ids, scores) in zip(asked["query_id"], index.top(pairs, k), strict=True):
+                            yield pd.DataFrame({"query_id": np.full(len(ids), query, np.int64), "doc_id": ids, "score": scores})
 
     placed = mixed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "part")
     found = placed.mapInPandas(answer, "query_id long, doc_id long, score double")
