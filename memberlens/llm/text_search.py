@@ -87,8 +87,8 @@ class Shard:
                 least = np.partition(exact(np.argpartition(-most, PROBES * k)[: PROBES * k]), -k)[-k]
             docs = np.flatnonzero((most >= least) & (most > 0))
             values = exact(docs)
-            docs, values = docs[values > 0], values[values > 0]
-            order = np.lexsort((self.ids[docs], -values.round(9)))[:k]
+            docs, values = docs[values > 0], values[values > 0].round(9)  # so that equal texts tie in every shard
+            order = np.lexsort((self.ids[docs], -values))[:k]
             yield self.ids[docs[order]], values[order]
 
 
@@ -137,7 +137,7 @@ def _weighted(queries: DataFrame, rows: DataFrame, total: int) -> DataFrame:
     return pairs.select("query_id", F.col("pairs.term").alias("query_terms"), F.col("pairs.weight").alias("weights"))
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_documents: int = 24576) -> DataFrame:
+def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_documents: int = 16384) -> DataFrame:
     """The ``k`` best documents for each query: ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     Both tables hold ``doc_id`` and ``text``; whole texts are used, a query's
