@@ -94,14 +94,20 @@ def approx_top_birthdays(df: DataFrame, k: int = DEFAULT_K, *, birth_date: str =
 
     Each task keeps a sketch of at most ``max_items_tracked`` items and the
     sketches are merged, so memory stays bounded however many distinct
-    month-day texts the data holds. Returns ``(month_day, birth_freq_est)``.
+    month-day texts the data holds. When so many texts are about equally rare
+    that the sketch names fewer than ``k``, other days fill the list with an
+    estimate of 1. Returns ``(month_day, birth_freq_est)``.
     """
     days = df.select(month_day(birth_date).alias("month_day")).where(F.col("month_day").isNotNull())
     sketch = days.agg(F.expr(f"approx_top_k(month_day, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return (
-        sketch.select(F.explode("top").alias("t"))
-        .select(F.col("t.item").alias("month_day"), F.col("t.count").cast("double").alias("birth_freq_est"))
+    named = sketch.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("month_day"), F.col("t.count").cast("double").alias("birth_freq_est")
     )
+    # One day per hash bucket: enough different ones whenever the sketch had too many to track.
+    others = days.groupBy(F.pmod(F.xxhash64("month_day"), F.lit(64 * k))).agg(F.min("month_day").alias("month_day"))
+    both = named.unionByName(others.select("month_day", F.lit(1.0).alias("birth_freq_est")))
+    best = both.groupBy("month_day").agg(F.max("birth_freq_est").alias("birth_freq_est"))
+    return best.orderBy(F.desc("birth_freq_est"), "month_day").limit(k)
 
 
 def upcoming_birthdays_by_month(df: DataFrame, as_of: AsOf = None, *, months: int = DEFAULT_HORIZON_MONTHS,

@@ -10,10 +10,6 @@ from memberlens.operators.frequency import fresh_name, key_counts
 
 DEFAULT_MIN_POSTS = 20
 
-# Peak years are inlined as a literal set up to this many; beyond it the flag
-# falls back to an exact shuffle join.
-MAX_INLINE_PEAK_YEARS = 10_000
-
 
 def high_poster_flag(df: DataFrame, threshold: int = DEFAULT_MIN_POSTS, *, posts: str = "numPosts",
                      out: str = "high_posts") -> DataFrame:
@@ -41,15 +37,16 @@ def signup_year_counts(df: DataFrame, *, year: str = "yearSignup", out: str = "s
     return key_counts(df, F.col(year), year, out, drop_null=False)
 
 
-def peak_signup_years(df: DataFrame, *, year: str = "yearSignup", out: str = "signups") -> DataFrame:
+def peak_signup_years(df: DataFrame, *, year: str = "yearSignup", out: str = "signups",
+                      counts: DataFrame | None = None) -> DataFrame:
     """Every non-NULL year tied for the most sign-ups, with its count.
 
     The NULL group competes for the maximum but is never returned, so when it
     alone is the largest the result is empty, as it is for empty input. The
     plan stays lazy: the one-row maximum is broadcast into a join with the
-    per-year counts.
+    per-year counts. ``counts`` gives those where they are known already.
     """
-    counts = signup_year_counts(df, year=year, out=out)
+    counts = signup_year_counts(df, year=year, out=out) if counts is None else counts
     top = fresh_name(counts, "top")
     best = counts.agg(F.max(out).alias(top))
     return (
@@ -60,25 +57,15 @@ def peak_signup_years(df: DataFrame, *, year: str = "yearSignup", out: str = "si
 
 
 def peak_signup_year_flag(df: DataFrame, *, year: str = "yearSignup", out: str = "maxYearSignup",
-                          max_inline: int = MAX_INLINE_PEAK_YEARS) -> DataFrame:
-    """Append ``maxYearSignup``: the row's year is one of the peak years.
-
-    The peak years are computed with one narrow job (a single column,
-    partially aggregated) and, when at most ``max_inline`` of them exist,
-    inlined as a literal set: the flag then costs no join and no shuffle of
-    the member rows. More peak years than that fall back to an exact left
-    join against the peak-year table.
+                          counts: DataFrame | None = None) -> DataFrame:
+    """Append ``maxYearSignup``: the row's year is one of the peak years; NULL gives false.
+
+    The peak years are a scalar subquery: one array, of a single year unless
+    years tie. Member rows are therefore never joined or shuffled, and nothing
+    runs before the result is asked for.
     """
-    peaks = peak_signup_years(df, year=year)
-    rows = peaks.select(year).limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        years = [r[0] for r in rows]
-        flag = F.col(year).isin(years) if years else F.lit(False)
-        return df.withColumn(out, F.coalesce(flag, F.lit(False)))
-    marker = fresh_name(df, "peak")
-    marked = peaks.select(F.col(year).alias(marker))
-    joined = df.join(marked, F.col(year) == F.col(marker), "left")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col(marker).isNotNull().alias(out))
+    peaks = peak_signup_years(df, year=year, counts=counts).agg(F.collect_list(year)).scalar()
+    return df.withColumn(out, F.coalesce(F.array_contains(peaks, F.col(year)), F.lit(False)))
 
 
 def email_provider(email: str = "email"):
@@ -105,12 +92,12 @@ def provider_post_share(df: DataFrame, *, email: str = "email", posts: str = "nu
     posts (NULL when all are NULL) and ``post_share`` is ``totalPosts`` over
     the posts of all members (NULL when there are none). Providers are grouped
     as in :func:`posts_by_provider`; a dominant provider costs one partial row
-    per task. The grand total is one narrow aggregation job whose single value
-    is inlined, so no join is needed.
+    per task. The grand total is a scalar subquery over one column, so no join
+    is needed.
     """
-    grand = df.agg(F.sum(F.col(posts)).cast("long").alias("all_posts")).first()["all_posts"]
+    grand = df.agg(F.sum(F.col(posts)).cast("long").alias("all_posts")).scalar()
     per_provider = df.groupBy(email_provider(email).alias("provider")).agg(
         F.count(F.lit(1)).alias("members"), F.sum(F.col(posts)).cast("long").alias("totalPosts")
     )
-    share = F.col("totalPosts") / F.lit(grand) if grand else F.lit(None).cast("double")
+    share = F.col("totalPosts") / F.nullif(grand, F.lit(0))
     return per_provider.select("provider", "members", "totalPosts", share.alias("post_share"))

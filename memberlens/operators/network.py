@@ -21,8 +21,7 @@ IP = "ipAddress"
 
 # A count-min sketch of this width and depth overestimates a /24 count by more
 # than 0.001 of all rows with probability below (1000 / 65536) ** 6 per network.
-SKETCH_WIDTH = 65_536
-SKETCH_DEPTH = 6
+TRACKED_NETWORKS = 10_000
 
 
 def ip_class_c_key(df: DataFrame, *, ip: str = IP, out: str = "class_c_octet") -> DataFrame:
@@ -87,44 +86,24 @@ def approx_distinct_prefix24(df: DataFrame, *, ip: str = IP, lg_k: int = HLL_LG_
 
 
 def approx_ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "freq_est",
-                                 width: int = SKETCH_WIDTH, depth: int = SKETCH_DEPTH) -> DataFrame:
-    """Append a count-min estimate of the rows in this row's /24 network; 0 without one.
-
-    The sketch is ``depth`` rows of ``width`` counters; the broadcast table's
-    size is fixed by the parameters, not by the data or the number of
-    networks. Counters live in one table keyed by ``row * width + bucket``,
-    broadcast once and probed ``depth`` times by every member row; the
-    estimate is the smallest probed counter. It is never below the exact
-    count, and rows of one network get the same value.
+                                 tracked: int = TRACKED_NETWORKS) -> DataFrame:
+    """Append an estimate of the rows in this row's /24 network; 0 without one.
+
+    One aggregation keeps a frequent-items sketch of ``tracked`` networks,
+    whose list is broadcast and joined once. A network in it gets the sketch's
+    upper bound. Any other is rarer than the sketch's error and gets 0.001 of
+    all rows, which is the most by which an estimate exceeds the exact count;
+    none falls below it.
     """
-    code = fresh_name(df, "code")
-    cell, n, rows = fresh_name(df, "cell"), fresh_name(df, "n"), fresh_name(df, "rows")
-    probe_names = [fresh_name(df, f"probe{i}") for i in range(depth)]
-
-    def cells(key):
-        return [F.lit(i * width) + F.pmod(F.xxhash64(key, F.lit(i)), F.lit(width)) for i in range(depth)]
-
-    probes = df.withColumn(code, prefix24_code(ip))
-    probes = probes.select("*", *[c.alias(p) for c, p in zip(cells(F.col(code)), probe_names)])
-    # The sketch is linear in the counts, so rows are first counted per network
-    # (partially aggregated, never broadcast) and each network's count is then
-    # added to its depth counters.
-    per_network = probes.where(F.col(code).isNotNull()).groupBy(code).agg(F.count(F.lit(1)).alias(rows))
-    counters = (
-        per_network.select(F.explode(F.array(*cells(F.col(code)))).alias(cell), rows)
-        .groupBy(cell)
-        .agg(F.sum(rows).alias(n))
-    )
-    estimate_names = []
-    for i, p in enumerate(probe_names):
-        key, est = fresh_name(probes, f"key{i}"), fresh_name(probes, f"est{i}")
-        estimate_names.append(est)
-        table = F.broadcast(counters.select(F.col(cell).alias(key), F.col(n).alias(est)))
-        probes = probes.join(table, F.col(p) == F.col(key), "left")
-    estimate = F.least(*[F.col(e) for e in estimate_names])
-    return probes.select(
+    code, item, est = fresh_name(df, "code"), fresh_name(df, "item"), fresh_name(df, "est")
+    keyed = df.withColumn(code, prefix24_code(ip))
+    sketch = keyed.agg(F.expr(f"approx_top_k({code}, {int(tracked)}, {int(tracked)})").alias("top"))
+    frequent = sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias(item), F.col("t.count").alias(est))
+    joined = keyed.join(F.broadcast(frequent), F.col(code) == F.col(item), "left")
+    rest = F.floor(df.agg(F.count(F.lit(1))).scalar() * 0.001)
+    return joined.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        F.when(F.col(code).isNull(), F.lit(0.0)).otherwise(F.coalesce(estimate, F.lit(0)).cast("double")).alias(out),
+        F.when(F.col(code).isNull(), F.lit(0.0)).otherwise(F.coalesce(est, rest).cast("double")).alias(out),
     )
 
 
@@ -152,17 +131,19 @@ def address_counts(df: DataFrame, *, ip: str = IP, key: str = "address_key", out
 
 def ip_address_frequencies(df: DataFrame, *, ip: str = IP, class_c_out: str = "freqIPv4CFirst",
                            prefix24_out: str = "freqIPv4First3Octets",
-                           counts_from: DataFrame | None = None) -> DataFrame:
+                           counts_from: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Append both address frequencies (class C first octet and /24 network) in one pass.
 
     Equivalent to :func:`ip_class_c_frequency` followed by
     :func:`ip_prefix24_frequency`, but both counts come from one table
     (:func:`address_counts`, at most 2^24 + 32 rows), broadcast once and probed
     twice; the member rows stream through two hash joins without a shuffle.
+    ``counts`` gives that table (``address_key``, ``n``) where it is known already.
     """
     base = df if counts_from is None else counts_from
     key, n = fresh_name(df, "key"), fresh_name(df, "n")
-    counts = address_counts(base, ip=ip, key=key, out=n)
+    counts = address_counts(base, ip=ip, key=key, out=n) if counts is None else counts.select(
+        F.col("address_key").alias(key), F.col("n").alias(n))
     cc, code, cc_key, code_key, cc_n, code_n = (fresh_name(df, s) for s in ("cc", "code", "ck", "pk", "cn", "pn"))
     keyed = df.withColumn(cc, class_c_address_key(ip)).withColumn(code, prefix24_code(ip))
     by_class = F.broadcast(counts.select(F.col(key).alias(cc_key), F.col(n).alias(cc_n)))

@@ -22,7 +22,7 @@ REPORT_COLUMNS = ["report", "id", "birth_date", "month_day", "birth_freq"]
 
 
 def _resolve(as_of: AsOf) -> AsOf:
-    return _dt.date.today() if as_of is None else as_of
+    return F.current_date() if as_of is None else as_of
 
 
 def birthday_day_counts(df: DataFrame, as_of: AsOf = None, *, months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:

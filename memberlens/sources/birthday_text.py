@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.birthdays import parse_birth_date
 from memberlens.functions.text import strict_int
-from memberlens.sources.lines import number_lines
+from memberlens.sources.lines import ANY_AGE, number_lines
 
 BIRTHDAY_TABLE = "birthday"
 BIRTHDAY_TABLE_COMMENT = "Birthdays table"
@@ -39,14 +39,15 @@ def register_birthday_table(spark: SparkSession, location: str, name: str = BIRT
     escaped = location.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (value STRING) USING text "
-        f"OPTIONS (recursiveFileLookup 'true') COMMENT '{comment}' LOCATION '{escaped}'"
+        f"OPTIONS (recursiveFileLookup 'true', lineSep '\\n') COMMENT '{comment}' LOCATION '{escaped}'"
     )
     return True
 
 
 def birthday_fields(line: str | Column = "value") -> list[Column]:
-    """``id`` and ``birth_date`` columns parsed from one text line."""
-    parts = F.split(F.col(line) if isinstance(line, str) else line, ",", -1)
+    """``id`` and ``birth_date`` columns parsed from one text line, its final carriage return removed."""
+    body = F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r\\z", "")
+    parts = F.split(body, ",", -1)
     first, second = F.get(parts, 0), F.get(parts, 1)
     birth_date = F.when(second != NULL_MARKER, second)
     return [strict_int(first).alias("id"), birth_date.alias("birth_date")]
@@ -66,8 +67,9 @@ def read_birthday_table(spark: SparkSession, name: str = BIRTHDAY_TABLE, *, head
 
 
 def birthday_text_stream(spark: SparkSession, path: str, **source_options: str) -> DataFrame:
-    """``(id, birth_date)`` rows of birthday files as they land under ``path``."""
-    text = spark.readStream.format("text").options(**source_options).load(path)
+    """``(id, birth_date)`` rows of birthday files as they land anywhere under ``path``, however old they are."""
+    options = {"lineSep": "\n", "recursiveFileLookup": "true"} | ANY_AGE | source_options
+    text = spark.readStream.format("text").options(**options).load(path)
     return text.select(*birthday_fields("value"))
 
 
@@ -84,9 +86,6 @@ def malformed_birthday_lines(text: DataFrame, *, header: bool = False, value: st
     ``keep_carriage_return``. Numbering splits large files across tasks
     without moving the lines (see :mod:`memberlens.sources.lines`).
     """
-    numbered = number_lines(text, value=value)
-    if header:
-        numbered = numbered.where(F.col("line_no") != 1)
     parts = F.split(F.regexp_replace(F.col("line"), "\r\\z", ""), ",", -1)
     first, second = F.get(parts, 0), F.get(parts, 1)
     bad_id = (first != NULL_MARKER) & strict_int(first).isNull()
@@ -96,4 +95,7 @@ def malformed_birthday_lines(text: DataFrame, *, header: bool = False, value: st
         .when(bad_id, F.lit("bad_id"))
         .when(bad_date, F.lit("bad_date"))
     )
-    return numbered.select("file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    faulty = number_lines(text, value=value, only=lambda rows: rows.withColumn("reason", reason).where("reason is not null"))
+    if header:
+        faulty = faulty.where(F.col("line_no") != 1)
+    return faulty.select("file", "line_no", "line", "reason")

@@ -3,12 +3,9 @@
 Spark's text source splits large files across tasks and carries no line
 numbers. Each row gets its position from ``monotonically_increasing_id``
 (task id in the high bits, row index within the task in the low bits), and a
-small per-split table (one row per file split, not per line) supplies the
-lines that precede each split in its file. The per-split table is broadcast:
-it holds one row per file split, at most ``total bytes / split bytes`` plus
-one per file. That count is fixed by the file listing, not by the number of
-lines, and is the number of file splits the scan plans, each of which Spark's
-driver already tracks.
+per-split table (one row per file split, not per line) supplies the lines that
+precede each split in its file. Reports that need only a few lines pick them
+before they are joined with that table.
 
 Both scans of the text files list the same files with the same splits in the
 same order, so a row's position is the same in both.
@@ -16,12 +13,17 @@ same order, so a row's position is the same in both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A line is blank when it holds only characters up to U+0020.
 BLANK_LINE = r"\A[\x00-\x20]*\z"
 
+# File streams skip files much older than the newest one unless told otherwise.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_text_lines(spark: SparkSession, path: str, *, keep_carriage_return: bool = False,
                     recursive: bool = True) -> DataFrame:
@@ -37,13 +39,15 @@ def read_text_lines(spark: SparkSession, path: str, *, keep_carriage_return: boo
     return reader.load(path)
 
 
-def number_lines(text: DataFrame, *, value: str = "value") -> DataFrame:
+def number_lines(text: DataFrame, *, value: str = "value",
+                 only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(file, line_no, line, is_header)`` for a text-source frame.
 
     ``line_no`` counts from 1 within each file. ``is_header`` marks the first
     non-blank line of each file, the line a headed CSV reader takes as the
     header (it is looked for in the file's first split, as Spark's CSV reader
-    does).
+    does). ``only`` picks the rows to number by their ``line``, and may append
+    columns, which are kept.
     """
     raw = text.select(
         F.col(value).alias("line"),
@@ -58,12 +62,14 @@ def number_lines(text: DataFrame, *, value: str = "value") -> DataFrame:
     )
     earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = raw.join(F.broadcast(splits), ["file", "block_start"], "inner")
+    picked = only(raw) if only else raw
+    numbered = picked.join(splits, ["file", "block_start"], "inner")
     return numbered.select(
         "file",
         (F.col("pos") - F.col("first_pos") + F.col("offset") + 1).cast("int").alias("line_no"),
         "line",
         ((F.col("block_start") == 0) & (F.col("pos") == F.col("first_content_pos"))).alias("is_header"),
+        *(c for c in picked.columns if c not in raw.columns),
     )
 
 

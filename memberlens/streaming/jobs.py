@@ -6,14 +6,15 @@ a job with the same checkpoint resumes after the last committed batch, so no
 file is counted twice and none is lost. Results reach their tables through
 sinks that are safe to replay:
 
-* row outputs use the file sink (``toTable``), whose commit log makes a
-  replayed batch invisible until committed exactly once;
+* row outputs write each batch into a folder of its own below the table's
+  location, which a replay overwrites; rows the table holds already, or gets
+  from other jobs, stay visible;
 * aggregates are kept in Spark's state store and written in complete mode
   with an overwrite, so replaying a batch writes the same table again;
-* the member enrichment writes each batch's rows into a folder named after
-  the batch id (a replay overwrites the same folder) and then rebuilds the
-  enriched table from all stored rows, because every new row can change every
-  member's counts and peak-year flag.
+* the member enrichment stores each batch's rows, and their counts per year
+  and network, under the batch id (a replay overwrites them) and then rebuilds
+  the enriched table from all stored rows, because every new row can change
+  every member's counts and peak-year flag.
 
 ``available_now=True`` processes what has landed and stops (a scheduled
 run); otherwise the query keeps running with ``trigger_interval``.
@@ -23,15 +24,18 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from memberlens.functions.birthdays import month_day
 from memberlens.operators.birthdays import DEFAULT_K, upcoming_birthday_rows
 from memberlens.operators.frequency import top_k
-from memberlens.operators.network import ip_prefix24_counts
+from memberlens.operators.members import signup_year_counts
+from memberlens.operators.network import address_counts, ip_prefix24_counts
 from memberlens.plans.birthday_report import birthday_day_counts
 from memberlens.plans.enrichment import ENRICHMENT_MIN_POSTS, enrich_members
 from memberlens.schemas import MEMBER_COLUMNS, MEMBER_SCHEMA
@@ -66,13 +70,30 @@ def _trigger(writer: DataStreamWriter, available_now: bool, trigger_interval: st
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
 
 
-def _fixed_day(as_of: _dt.date | str | None) -> _dt.date:
-    """A stream's as-of date is fixed for the whole run, never re-read per batch."""
-    if as_of is None:
-        return _dt.date.today()
+def _fixed_day(as_of: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
 
 
+def table_batch_writer(spark: SparkSession, table: str, schema: T.StructType, checkpoint: str):
+    """The micro-batch step that appends rows to ``table``, safe to replay.
+
+    The table is created from ``schema`` when absent. Each batch overwrites its
+    own folder below the table's location, named after the checkpoint and the
+    batch id, and the table reads all folders there.
+    """
+    create_table_if_absent(spark, table, schema)
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    location = described.where("col_name = 'Location'").first()["data_type"]
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{location}/stream-{stream}-{batch_id}")
+        batch.sparkSession.catalog.refreshTable(table)
+
+    return append
+
+
 def stream_users_into_table(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, *,
                             available_now: bool = True, trigger_interval: str = "1 minute",
                             **source_options: str) -> StreamingQuery:
@@ -80,24 +101,32 @@ def stream_users_into_table(spark: SparkSession, landing_dir: str, table: str, c
 
     The table is created from the declared member schema when absent.
     """
-    create_table_if_absent(spark, table, MEMBER_SCHEMA)
     rows = member_csv_stream(spark, landing_dir, **source_options).select(*MEMBER_COLUMNS)
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, trigger_interval).toTable(table)
+    append = table_batch_writer(spark, table, MEMBER_SCHEMA, checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    return _trigger(writer, available_now, trigger_interval).start()
 
 
 def enrichment_batch_writer(spark: SparkSession, rows_dir: str, output_table: str,
                             min_posts: int = ENRICHMENT_MIN_POSTS):
     """The micro-batch step of :func:`stream_member_enrichment`, safe to replay.
 
-    Stores the batch's rows under ``rows_dir/batch_id=<id>``, replacing that
-    folder, then overwrites ``output_table`` with the enrichment of all stored
-    rows. Running it again for the same batch id leaves the same state.
+    Stores the batch's rows and counts below ``rows_dir`` under the batch id,
+    replacing what is there, then overwrites ``output_table`` with the
+    enrichment of all stored rows. Only new rows are counted; earlier batches
+    add their stored counts. Running it again for the same batch id leaves the
+    same state.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
-        stored = spark.read.parquet(rows_dir).select(*MEMBER_COLUMNS)
-        if not overwrite_table(enrich_members(stored, min_posts), output_table):
+        batch.write.mode("overwrite").parquet(f"{rows_dir}/rows/batch_id={batch_id}")
+        new = spark.read.schema(MEMBER_SCHEMA).parquet(f"{rows_dir}/rows/batch_id={batch_id}")
+        signup_year_counts(new).write.mode("overwrite").parquet(f"{rows_dir}/years/batch_id={batch_id}")
+        address_counts(new).write.mode("overwrite").parquet(f"{rows_dir}/networks/batch_id={batch_id}")
+        stored = spark.read.parquet(f"{rows_dir}/rows").select(*MEMBER_COLUMNS)
+        years = spark.read.parquet(f"{rows_dir}/years").groupBy("yearSignup").agg(F.sum("signups").alias("signups"))
+        networks = spark.read.parquet(f"{rows_dir}/networks").groupBy("address_key").agg(F.sum("n").alias("n"))
+        enriched = enrich_members(stored, min_posts, year_counts=years, network_counts=networks)
+        if not overwrite_table(enriched, output_table):
             raise RuntimeError(f"table {output_table} is missing after the write")
 
     return process
@@ -109,9 +138,8 @@ def stream_member_enrichment(spark: SparkSession, landing_dir: str, rows_dir: st
                              **source_options: str) -> StreamingQuery:
     """Keep ``output_table`` equal to the enrichment of every users file processed so far.
 
-    Each micro-batch stores its scanned rows under ``rows_dir/batch_id=<id>``
-    (overwriting that folder, so a replayed batch leaves one copy) and then
-    overwrites ``output_table`` with the enrichment of all stored rows.
+    Each micro-batch runs :func:`enrichment_batch_writer`, which keeps the rows
+    and their counts below ``rows_dir``.
     """
     rows = member_csv_stream(spark, landing_dir, **source_options).select(*MEMBER_COLUMNS)
     process = enrichment_batch_writer(spark, rows_dir, output_table, min_posts)
@@ -158,17 +186,21 @@ def stream_top_birthdays(spark: SparkSession, landing_dir: str, result_table: st
 
 
 def stream_upcoming_birthdays(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, *,
-                              as_of: _dt.date | str | None = None, available_now: bool = True,
+                              as_of: _dt.date | str, available_now: bool = True,
                               trigger_interval: str = "1 minute", **source_options: str) -> StreamingQuery:
-    """Append the upcoming-birthday rows of every landed birthday file to ``table``, exactly once."""
+    """Append the upcoming-birthday rows of every landed birthday file to ``table``, exactly once.
+
+    ``as_of`` must stay the same over all runs with one checkpoint.
+    """
     day = _fixed_day(as_of)
     rows = upcoming_birthday_rows(birthday_text_stream(spark, landing_dir, **source_options), day)
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").format("parquet")
-    return _trigger(writer, available_now, trigger_interval).toTable(table)
+    append = table_batch_writer(spark, table, rows.schema, checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    return _trigger(writer, available_now, trigger_interval).start()
 
 
 def stream_birthday_day_counts(spark: SparkSession, landing_dir: str, counts_table: str, checkpoint: str, *,
-                               as_of: _dt.date | str | None = None, available_now: bool = True,
+                               as_of: _dt.date | str, available_now: bool = True,
                                trigger_interval: str = "1 minute", state_partitions: int | None = None,
                                **source_options: str) -> StreamingQuery:
     """Maintain ``(month_day, birth_freq, upcoming_freq)`` over all landed birthday files.

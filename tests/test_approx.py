@@ -51,3 +51,9 @@ def test_approx_top_birthdays_bounds(spark):
     for r in got:
         assert abs(r.birth_freq_est - exact[r.month_day]) <= 0.001 * n
         assert exact[r.month_day] >= kth - 0.001 * n
+
+
+def test_approx_top_birthdays_names_k_days_among_very_many(spark):
+    days = spark.range(300_000).select(F.concat(F.lit("2000-01-"), F.col("id").cast("string")).alias("birth_date"))
+    got = bops.approx_top_birthdays(days).collect()
+    assert len({r.month_day for r in got}) == 3 and all(0 < r.birth_freq_est <= 1 + 300 for r in got)

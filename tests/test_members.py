@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from memberlens.operators import members as mops
 from memberlens.operators import network as nops
@@ -56,25 +57,33 @@ def test_high_poster_default_threshold(users_edge):
     assert flags["c@p1.example"] is False
 
 
-def test_high_poster_at_ten_thousand(spark):
-    df = _members(spark, [("x", 10101, 1, None, None), ("y", 505, 1, None, None), ("z", 1000, 1, None, None)])
-    assert [r.high_posts for r in mops.high_poster_flag(df, 10000).orderBy("email").collect()] == [True, False, False]
+@pytest.mark.parametrize("threshold", [-3, 0, 1, 2**31 - 1])
+def test_high_poster_compares_with_any_threshold(spark, threshold):
+    posts = [None, -(2**31), -4, -3, 0, 1, 2**31 - 1]
+    df = spark.createDataFrame([(p,) for p in posts], "numPosts INT")
+    got = {r.numPosts: r.high_posts for r in mops.high_poster_flag(df, threshold).collect()}
+    assert got == {p: p is not None and p >= threshold for p in posts}
 
 
-def test_referral_counts(spark):
-    rows = [("a", 1, 1, "m1|m2|m3", None), ("b", 1, 1, "m1|m2|m3|m4", None), ("c", 1, 1, "m1", None),
-            ("d", 1, 1, "", None), ("e", 1, 1, None, None), ("f", 1, 1, " a ", None), ("g", 1, 1, "a|a", None)]
-    got = {r.email: r.n_referred for r in mops.referral_count(_members(spark, rows)).collect()}
-    assert got == {"a": 3, "b": 4, "c": 1, "d": 0, "e": 0, "f": 1, "g": 2}
+def test_referral_count_follows_the_separators(spark):
+    long_list = "|".join(f"m{i}" for i in range(4000))
+    expected = {None: 0, "": 0, "     ": 0, " \t": 1, "\u00a0": 1, "|||": 4, "  | ": 2, "é|ß": 2, long_list: 4000}
+    df = spark.createDataFrame([(text,) for text in expected], "referred STRING")
+    assert {r.referred: r.n_referred for r in mops.referral_count(df).collect()} == expected
 
 
-def test_peak_years_keep_ties(spark):
-    years = [2000, 2000, 2001, 2002, 2002, 1999]
-    df = _members(spark, [(f"u{i}", 1, y, None, None) for i, y in enumerate(years)])
-    flags = [r.maxYearSignup for r in mops.peak_signup_year_flag(df).orderBy("email").collect()]
-    assert flags == [True, True, False, True, True, False]
-    peaks = sorted(tuple(r) for r in mops.peak_signup_years(df).collect())
-    assert peaks == [(2000, 2), (2002, 2)]
+def test_every_year_wins_when_all_tie(spark):
+    df = spark.createDataFrame([(y,) for y in (0, 1970, 2999, None)], "yearSignup INT")
+    assert {r.yearSignup: r.maxYearSignup for r in mops.peak_signup_year_flag(df).collect()} == {
+        0: True, 1970: True, 2999: True, None: False}
+    assert sorted(r.yearSignup for r in mops.peak_signup_years(df).collect()) == [0, 1970, 2999]
+
+
+def test_building_the_plans_runs_no_job(spark, users_edge):
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    mops.provider_post_share(enrich_members(users_edge))
+    assert len(tracker.getJobIdsForGroup()) == before
 
 
 def test_null_years_compete_but_never_win(spark):
@@ -85,14 +94,6 @@ def test_null_years_compete_but_never_win(spark):
     assert counts == {None: 2, 2020: 1}
 
 
-def test_peak_flag_falls_back_to_join_beyond_inline_limit(spark):
-    df = _members(spark, [(f"u{i}", 1, 2000 + i, None, None) for i in range(5)] + [("n", 1, None, None, None)])
-    inline = mops.peak_signup_year_flag(df)
-    joined = mops.peak_signup_year_flag(df, max_inline=2)
-    assert _sorted(inline.collect()) == _sorted(joined.collect())
-    assert sum(r.maxYearSignup for r in joined.collect()) == 5
-
-
 def test_empty_input(spark):
     df = _members(spark, [])
     assert enrich_members(df).count() == 0
@@ -100,18 +101,14 @@ def test_empty_input(spark):
     assert nops.ip_prefix24_counts(df).count() == 0
 
 
-def test_class_c_frequency_small_case(spark):
-    ips = ["192.1.1.1", "200.1.1.1", "224.4.3.1", "10.0.0.1", "192.9.9.9"]
-    df = _members(spark, [(f"u{i}", 1, 1, None, ip) for i, ip in enumerate(ips)])
-    got = [r.freqIPv4CFirst for r in nops.ip_class_c_frequency(df).orderBy("email").collect()]
-    assert got == [2, 1, 0, 0, 2]
-
-
-def test_prefix24_frequency_small_case(spark):
-    ips = ["192.168.1.1", "192.168.1.2", "224.4.3.1", "224.4.3.2", "10.0.3.1", "192.168.1.3"]
-    df = _members(spark, [(f"u{i}", 1, 1, None, ip) for i, ip in enumerate(ips)])
-    got = [r.freqIPv4First3Octets for r in nops.ip_prefix24_frequency(df).orderBy("email").collect()]
-    assert got == [3, 3, 2, 2, 1, 3]
+def test_frequencies_count_every_row_of_a_key(spark):
+    # One hot network over many rows, its class C octet shared with a neighbour, and keys at the range's ends.
+    ips = ["198.51.100.7"] * 40 + ["198.51.101.7", "191.255.255.1", "192.0.0.1", "223.255.255.1", "224.0.0.1", None]
+    df = spark.createDataFrame([(ip,) for ip in ips], "ipAddress STRING").repartition(5)
+    both = nops.ip_prefix24_frequency(nops.ip_class_c_frequency(df)).distinct().collect()
+    assert {r.ipAddress: (r.freqIPv4CFirst, r.freqIPv4First3Octets) for r in both} == {
+        "198.51.100.7": (41, 40), "198.51.101.7": (41, 1), "191.255.255.1": (0, 1), "192.0.0.1": (1, 1),
+        "223.255.255.1": (1, 1), "224.0.0.1": (0, 1), None: (0, 0)}
 
 
 def test_keys_on_malformed_addresses(spark):
@@ -124,23 +121,23 @@ def test_keys_on_malformed_addresses(spark):
 
 
 def test_helper_names_do_not_collide(spark):
-    df = spark.createDataFrame(
-        [("a", 1, 2020, "x", "192.0.2.1", 7, "k", 9)],
-        MEMBER_DDL + ", count BIGINT, octets STRING, firstOctect INT",
-    )
-    out = nops.ip_prefix24_frequency(nops.ip_class_c_frequency(df)).collect()[0]
-    assert (out["count"], out["octets"], out["firstOctect"]) == (7, "k", 9)
-    assert (out.freqIPv4CFirst, out.freqIPv4First3Octets) == (1, 1)
+    from memberlens.operators import frequency
+
+    taken = [f"_{stem}_{n}" for stem in ("key", "n", "top", "code") for n in range(400)]
+    df = spark.createDataFrame([("192.0.2.1", 2020)], "ipAddress STRING, yearSignup INT")
+    df = df.select("*", *(F.lit(7).alias(name) for name in taken))
+    assert frequency.fresh_name(df, "key") not in taken
+    out = mops.peak_signup_year_flag(nops.ip_prefix24_frequency(nops.ip_class_c_frequency(df))).first()
+    assert all(out[name] == 7 for name in taken)
+    assert (out.freqIPv4CFirst, out.freqIPv4First3Octets, out.maxYearSignup) == (1, 1, True)
 
 
 def test_posts_by_provider(users_edge, spark):
     got = {r.provider: r.totalPosts for r in mops.posts_by_provider(users_edge).collect()}
     assert got == {"p1.example": 19999, "p2.example": 25020, "p3.example": 22, "p4.example": None}
-    given = spark.createDataFrame(
-        [Row(provider="A", numPosts=1000), Row(provider="A", numPosts=1000), Row(provider="B", numPosts=2000),
-         Row(provider="B", numPosts=2000), Row(provider="C", numPosts=300)])
-    got = {r.provider: r.totalPosts for r in mops.posts_by_provider(given, provider="provider").collect()}
-    assert got == {"A": 2000, "B": 4000, "C": 300}
+    hot = [Row(region="north", numPosts=2**31 - 1)] * 3 + [Row(region=None, numPosts=-5), Row(region="", numPosts=None)]
+    got = {r.provider: r.totalPosts for r in mops.posts_by_provider(spark.createDataFrame(hot), provider="region").collect()}
+    assert got == {"north": 3 * (2**31 - 1), None: -5, "": None}
     odd = _members(spark, [(None, 1, 1, None, None), ("nodomain", 2, 1, None, None), ("a@b@c", 3, 1, None, None)])
     got = {r.provider: r.totalPosts for r in mops.posts_by_provider(odd).collect()}
     assert got == {None: 1, "": 2, "b": 3}
@@ -155,8 +152,6 @@ def test_enrichment_ignores_partitioning(spark, users_edge):
 def test_enrichment_invariants_on_dirty_table(spark):
     import os
 
-    from pyspark.sql import functions as F
-
     from conftest import data_root
     from memberlens.plans.jobs import read_members
 

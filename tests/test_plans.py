@@ -28,7 +28,7 @@ def _final_plan(df) -> str:
 
 def test_enrichment_streams_members_through_broadcast_joins(spark):
     plan = _final_plan(enrich_members(read_members(spark, _folder())))
-    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("BroadcastHashJoin") == 3  # two for addresses, one among the year counts
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "Window" not in plan
     assert "EvalPython" not in plan
@@ -37,9 +37,10 @@ def test_enrichment_streams_members_through_broadcast_joins(spark):
     assert "ReusedExchange" in plan
 
 
-def test_peak_years_are_inlined(spark):
-    plan = _plan(mops.peak_signup_year_flag(read_members(spark, _folder())))
-    assert "Join" not in plan and "Exchange" not in plan
+def test_peak_years_do_not_join_members(spark):
+    flagged = mops.peak_signup_year_flag(read_members(spark, _folder()))
+    top = flagged._jdf.queryExecution().optimizedPlan()
+    assert (top.nodeName(), top.children().head().nodeName()) == ("Project", "LogicalRelation")
 
 
 def test_operators_build_without_jobs(spark):

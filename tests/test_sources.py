@@ -151,3 +151,48 @@ def test_large_csv_file_split_across_tasks(spark, tmp_path):
         assert ok, msg
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+# Made-up lines that readers split differently: stray quotes, carriage returns inside a line, very many fields.
+AWKWARD_LINES = {
+    "a\rb@x.example,1,2020,m1,192.0.2.1": ("a\rb@x.example", 1, 2020, "m1", "192.0.2.1"),
+    '"unclosed,1,2020,m1,192.0.2.1': ('"unclosed', 1, 2020, "m1", "192.0.2.1"),
+    '"back\\",1,2020,m1,192.0.2.1': ("back\\", 1, 2020, "m1", "192.0.2.1"),
+    'u2,1,2020,m1,"192.0.2.1': ("u2", 1, 2020, "m1", '"192.0.2.1'),
+    '"x,y","7",,"",z\r': ("x,y", 7, None, None, "z"),
+    "wide,1,2020,m1,z" + "," * 21_000: ("wide", 1, 2020, "m1", "z"),
+}
+
+
+def test_awkward_user_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("\n".join(["email,…", *AWKWARD_LINES, ""]).encode())
+    rows = sorted(tuple(r) for r in read_member_csv(spark, str(tmp_path)).collect())
+    assert rows == sorted(AWKWARD_LINES.values())
+    report = malformed_member_lines(spark, str(tmp_path)).collect()
+    assert [(r.line_no, r.reason) for r in report] == [(7, "field_count")]
+
+
+def test_a_carriage_return_inside_a_birthday_line(spark, tmp_path):
+    from memberlens.sources import new_database
+    from memberlens.sources.birthday_text import birthday_text_stream, read_birthday_table, register_birthday_table
+
+    (tmp_path / "b.csv").write_bytes(b"1,2000-01-0\r1\n2,2001-02-03\r\n3\r,x\n")
+    table = f"{new_database(spark, 'test')}.birthday"
+    register_birthday_table(spark, str(tmp_path), table)
+    expected = [(1, "2000-01-0\r1"), (2, "2001-02-03"), (None, "x")]
+    assert sorted(map(tuple, read_birthday_table(spark, table).collect()), key=str) == expected
+    query = birthday_text_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("cr_lines").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(map(tuple, spark.table("cr_lines").collect()), key=str) == expected
+
+
+def test_feed_inventory_of_many_equal_files(spark, tmp_path):
+    from memberlens.sources import read_feed_files
+
+    for at in range(30):
+        (tmp_path / f"f{at:02d}.csv").write_text("\n" if at < 2 else "email,numPosts\n")
+        os.utime(tmp_path / f"f{at:02d}.csv", (1_700_000_000 + at, 1_700_000_000 + at))
+    rows = {os.path.basename(r.file): r for r in read_feed_files(spark, str(tmp_path)).collect()}
+    assert len(rows) == 30 and (rows["f00.csv"].lines, rows["f00.csv"].data_lines) == (1, 0)
+    assert rows["f02.csv"].duplicate_of is None
+    assert {os.path.basename(rows[f"f{at:02d}.csv"].duplicate_of) for at in range(3, 30)} == {"f02.csv"}

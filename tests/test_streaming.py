@@ -12,6 +12,7 @@ from memberlens.operators.birthdays import top_birthdays
 from memberlens.plans.birthday_report import birthday_reports
 from memberlens.plans.enrichment import enrich_members
 from memberlens.operators.network import ip_prefix24_counts
+from memberlens.schemas import MEMBER_SCHEMA
 from memberlens.sources import new_database, new_location, read_member_csv
 from memberlens.sources.birthday_text import birthday_rows
 from memberlens.streaming import jobs
@@ -143,3 +144,26 @@ def test_state_partitions_leave_the_session_setting_alone(spark, tmp_path):
     batch = birthday_rows(spark.read.text(landing))
     ok, msg = same_rows(_rows(spark.table(table)), _rows(top_birthdays(batch)), ordered=True)
     assert ok, msg
+
+
+def test_users_stream_keeps_old_rows_and_takes_late_and_nested_files(spark, tmp_path):
+    landing = str(tmp_path / "users")
+    table, ck = f"{new_database(spark, 'test')}.users", new_location(spark, "test-ck")
+    held = spark.createDataFrame([("old@x.example", 1, 2000, None, None)], MEMBER_SCHEMA)
+    held.write.saveAsTable(table)
+    _land(landing, [("new.csv", [HEADER, "new@x.example,1,2020,,"])])
+    _run(jobs.stream_users_into_table(spark, landing, table, ck))
+    _land(landing, [("2025/01/late.csv", [HEADER, "late@x.example,1,2020,,"])], stamp0=1_600_000_000)
+    _run(jobs.stream_users_into_table(spark, landing, table, ck))
+    held.write.mode("append").insertInto(table)
+    emails = sorted(r.email for r in spark.table(table).collect())
+    assert emails == ["late@x.example", "new@x.example", "old@x.example", "old@x.example"]
+
+
+def test_a_replayed_table_batch_adds_nothing(spark):
+    table = f"{new_database(spark, 'test')}.users"
+    rows = spark.createDataFrame([("a@x.example", 1, 2000, None, None)], MEMBER_SCHEMA)
+    append = jobs.table_batch_writer(spark, table, MEMBER_SCHEMA, "some-checkpoint")
+    for batch_id in (0, 1, 1, 0):
+        append(rows, batch_id)
+    assert spark.table(table).count() == 2
