@@ -60,7 +60,7 @@ class Shard:
         for column, at in enumerate(frequent):
             postings = slice(self.first[at], self.first[at] + self.size[at])
             self.frequent[self.doc[postings], column] = self.impact[postings]
-        self.most = self.frequent.reshape(-1, BLOCK, len(frequent)).max(axis=1)
+        self.most = self.frequent.reshape(len(self.frequent) // BLOCK, BLOCK, len(frequent)).max(axis=1)
 
     def _known(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)

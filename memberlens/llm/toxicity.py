@@ -69,20 +69,25 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         chance = [_sigmoid(np.bincount(row, weights[column], count) + weights[-1]) for row, column, count in sides]
-        clean_risk = -np.log1p(-chance[1]).mean() + prior * np.log1p(-chance[0]).mean()
-        # d(-log s)/dx = s - 1 for examples taken as toxic, d(-log(1 - s))/dx = s for those taken as clean.
-        slopes = [prior * (chance[0] - 1) - prior * chance[0], chance[1]]
-        if clean_risk < 0:
-            slopes = [prior * chance[0], -chance[1]]
+        # The loss is the chance given to the wrong class. It is bounded, so a prior that is too high does little harm.
+        clean_risk = chance[1].mean() - prior * chance[0].mean()
+        toward = [s * (1 - s) for s in chance]
+        slopes = [-2 * prior * toward[0], toward[1]] if clean_risk >= 0 else [prior * toward[0], -toward[1]]
         gradient = 1e-4 * weights
         for (row, column, count), slope in zip(sides, slopes, strict=True):
             gradient[:-1] += np.bincount(column, slope[row], len(used)) / count
             gradient[-1] += slope.mean()
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    # The bounded loss leaves scores too extreme: shift them so that their mean on unlabelled text is the prior.
+    row, column, count = sides[1]
+    raw, low, high = np.bincount(row, weights[column], count), -30.0, 30.0
+    for _ in range(50):
+        bias = (low + high) / 2
+        low, high = (bias, high) if _sigmoid(raw + bias).mean() < prior else (low, bias)
     out = np.zeros(SLOTS, dtype=np.float32)
     out[used] = weights[:-1]
-    return ToxicityModel(out, float(weights[-1]))
+    return ToxicityModel(out, bias)
 
 
 def held_out(doc_id: Column) -> Column:
