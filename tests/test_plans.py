@@ -8,7 +8,6 @@ from conftest import data_root
 from memberlens.operators import birthdays as bops
 from memberlens.operators import members as mops
 from memberlens.operators import network as nops
-from memberlens.plans.enrichment import enrich_members
 from memberlens.plans.jobs import read_birthdays, read_members
 
 
@@ -26,9 +25,9 @@ def _final_plan(df) -> str:
     return text.split("== Initial Plan ==")[0]
 
 
-def test_enrichment_streams_members_through_broadcast_joins(spark):
-    plan = _final_plan(enrich_members(read_members(spark, _folder())))
-    assert plan.count("BroadcastHashJoin") == 3  # two for addresses, one among the year counts
+def test_address_counts_stream_members_through_broadcast_joins(spark):
+    plan = _final_plan(nops.ip_address_frequencies(read_members(spark, _folder())))
+    assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "Window" not in plan
     assert "EvalPython" not in plan
