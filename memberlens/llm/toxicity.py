@@ -52,16 +52,18 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """Minimise the non-negative risk of a logistic model by Adam on full batches."""
     if not positive or not unlabelled:
         return ToxicityModel(np.zeros(SLOTS, dtype=np.float32), -30.0)
-    seen, usual = (np.bincount(np.concatenate(rows), minlength=SLOTS) for rows in (positive, unlabelled))
+    seen, usual = np.zeros(SLOTS), np.zeros(SLOTS)
+    for total, rows in ((seen, positive), (usual, unlabelled)):
+        for slots in rows:
+            total[slots] += 1
     expected = usual * len(positive) / len(unlabelled)
     used = np.flatnonzero(seen - expected > SURPRISE * np.sqrt(expected + 1))
     place = np.full(SLOTS, -1)
     place[used] = np.arange(len(used))
 
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        row = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-        column = place[np.concatenate(rows)]
-        return row[column >= 0], column[column >= 0]
+        columns = [found[found >= 0] for found in (place[slots] for slots in rows)]
+        return np.repeat(np.arange(len(rows)), [len(x) for x in columns]), np.concatenate(columns)
 
     sides = [(*matrix(rows), len(rows)) for rows in (positive, unlabelled)]
     weights = np.zeros(len(used) + 1)  # the last is the bias
@@ -95,7 +97,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def train(documents: DataFrame, labels: DataFrame, positives: int = 3000, unlabelled: int = 9000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, positives: int = 2000, unlabelled: int = 5000) -> ToxicityModel:
     """Fit on at most ``positives`` toxic and ``unlabelled`` other documents, picked by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1, 0 or NULL for unknown). The class prior is
