@@ -101,3 +101,32 @@ def provider_post_share(df: DataFrame, *, email: str = "email", posts: str = "nu
     )
     share = F.col("totalPosts") / F.nullif(grand, F.lit(0))
     return per_provider.select("provider", "members", "totalPosts", share.alias("post_share"))
+
+
+def signup_cohort_activity(df: DataFrame, threshold: int = DEFAULT_MIN_POSTS) -> DataFrame:
+    """``(yearSignup, members, totalPosts, avgPosts, highPosterShare)`` per sign-up year, NULL years as one.
+
+    ``members`` counts rows. NULL posts count in ``members`` and, as not high,
+    in ``highPosterShare``, but not in the total and the average, which are
+    NULL for a year without any known post count.
+    """
+    total = F.sum("numPosts")
+    high = F.count(F.when(F.col("numPosts") >= threshold, 1))
+    return df.groupBy("yearSignup").agg(
+        F.count(F.lit(1)).alias("members"),
+        total.alias("totalPosts"),
+        (total / F.nullif(F.count("numPosts"), F.lit(0))).alias("avgPosts"),
+        (high / F.count(F.lit(1))).alias("highPosterShare"),
+    )
+
+
+def email_conflicts(df: DataFrame) -> DataFrame:
+    """``(email, n_rows, n_variants)`` for each e-mail delivered with different values.
+
+    A variant is a distinct combination of the other columns, NULLs being
+    equal. Exact copies are merged first, so a much repeated row costs one
+    partial row per task.
+    """
+    variants = df.where(F.col("email").isNotNull()).groupBy("email", "numPosts", "yearSignup", "referred", "ipAddress").count()
+    per_email = variants.groupBy("email").agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
+    return per_email.where("n_variants > 1")

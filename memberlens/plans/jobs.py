@@ -1,5 +1,8 @@
 """Runnable jobs over a data folder holding ``members.parquet`` and ``birthdays.parquet``.
 
+Jobs that settle deliveries read the feeds' lines, ``member_lines.parquet``
+and ``birthday_lines.parquet``.
+
 Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame, except
 those that store results, which write and return the stored table read back.
 Fixed report parameters (as-of dates, thresholds) are keyword arguments.
@@ -12,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.operators import birthdays as bops
+from memberlens.operators import deliveries, referrals
 from memberlens.operators import members as mops
 from memberlens.operators import network as nops
 from memberlens.plans.birthday_report import birthday_reports
@@ -105,6 +109,39 @@ def provider_shares_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mops.provider_post_share(read_members(spark, data_dir))
 
 
+def compare_signup_cohorts(spark: SparkSession, data_dir: str, threshold: int = mops.DEFAULT_MIN_POSTS) -> DataFrame:
+    return mops.signup_cohort_activity(read_members(spark, data_dir), threshold)
+
+
+def find_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mops.email_conflicts(read_members(spark, data_dir))
+
+
+def measure_referrers(spark: SparkSession, data_dir: str, threshold: int = mops.DEFAULT_MIN_POSTS) -> DataFrame:
+    return referrals.referrer_activity(read_members(spark, data_dir), threshold)
+
+
+def group_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrals.referral_groups(read_members(spark, data_dir))
+
+
+# Deliveries of the line feeds.
+
+def settle_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.birth_date_per_person(spark.read.parquet(f"{data_dir.rstrip('/')}/birthday_lines.parquet"))
+
+
+def store_member_history(spark: SparkSession, data_dir: str, output_table: str = "member_history",
+                         database: str | None = None) -> DataFrame:
+    """Build ``output_table`` from all users deliveries, replacing it, and return it read back."""
+    lines = spark.read.parquet(f"{data_dir.rstrip('/')}/member_lines.parquet")
+    name = f"{database or new_database(spark, 'history')}.{output_table}"
+    if not overwrite_table(deliveries.member_versions(lines), name):
+        raise RuntimeError(f"table {name} is missing after the write")
+    columns = ["email", "valid_from", "valid_to", *deliveries.VALUES]
+    return read_table(spark, name).select(*columns)
+
+
 # Members: the enrichment stored as a table.
 
 def enrich_and_store_members(spark: SparkSession, data_dir: str, output_table: str = "users_output",

@@ -207,3 +207,25 @@ SELECT * FROM (
 """
 
 BIRTHDAY_REPORT_TABLE_SQL = birthday_sql(BIRTHDAY_REPORTS_BODY)
+
+SIGNUP_COHORT_ACTIVITY_SQL = """
+SELECT yearSignup, count(*) AS members, CAST(sum(numPosts) AS BIGINT) AS totalPosts, avg(numPosts) AS avgPosts,
+  avg(CASE WHEN numPosts >= 20 THEN 1.0 ELSE 0.0 END) AS highPosterShare
+FROM members GROUP BY yearSignup
+"""
+
+EMAIL_CONFLICTS_SQL = """
+SELECT email, count(*) AS n_rows,
+  count(DISTINCT {'p': numPosts, 'y': yearSignup, 'r': referred, 'i': ipAddress}) AS n_variants
+FROM members WHERE email IS NOT NULL GROUP BY email HAVING n_variants > 1
+"""
+
+REFERRER_ACTIVITY_SQL = _MEMBER_KEYS + """
+, entries AS (
+  SELECT row_no, email, numPosts, prefix24, trim(unnest(string_split(referred, '|')), ' ') AS referrer
+  FROM (SELECT *, row_number() OVER () AS row_no FROM keyed)
+)
+SELECT referrer, count(DISTINCT row_no) AS referrals, count(DISTINCT email) AS members,
+  count(DISTINCT email) FILTER (numPosts >= 20) AS high_posters, count(DISTINCT prefix24) AS networks
+FROM entries WHERE regexp_full_match(referrer, 'm[0-9]+') GROUP BY referrer
+"""

@@ -25,6 +25,9 @@ CASES = [
     (jobs.find_peak_signup_years, sql.PEAK_SIGNUP_YEARS_SQL, False),
     (jobs.total_posts_by_provider, sql.POSTS_BY_PROVIDER_SQL, False),
     (jobs.provider_shares_of_posts, sql.PROVIDER_POST_SHARE_SQL, False),
+    (jobs.compare_signup_cohorts, sql.SIGNUP_COHORT_ACTIVITY_SQL, False),
+    (jobs.find_email_conflicts, sql.EMAIL_CONFLICTS_SQL, False),
+    (jobs.measure_referrers, sql.REFERRER_ACTIVITY_SQL, False),
     (jobs.conform_members, sql.MEMBER_ROWS_SQL, False),
     (jobs.enrich_and_store_members, sql.ENRICH_MEMBERS_SQL, False),
     (jobs.tag_month_day, sql.BIRTHDAY_MONTH_DAY_SQL, False),
