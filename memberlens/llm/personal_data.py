@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.shingles import mix, word_hashes
-from memberlens.llm.storage import store
+from memberlens.sources.workspace import store
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -62,7 +62,7 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of each well-formed identifier, in code points; kinds do not exclude each other."""
     found = [(0, *span) for span in _emails(text)]
     if re.search("[0-9]", text):
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         found += [(2, *m.span()) for m in CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
         found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return found
