@@ -27,6 +27,8 @@ MANTISSA = 10
 MARGIN = 4.0
 #: Texts compared with each other at once on full sets.
 BLOCK = 512
+#: Distinct hashes whose place in a block's sets is laid out at once.
+COLUMNS = 1 << 13
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -146,46 +148,75 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").where(linked("ha", "hb")).select("a", "b")
 
 
-def _against_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents and groups that a likely but unlinked pair connects.
-
-    Each such document is compared with every member of the group on full
-    sets, in blocks of documents against blocks of members.
+def _crowded(bands: DataFrame) -> DataFrame:
+    """Rows ``key``, ``id`` of the band keys with more members than ``_neighbours`` pairs with each other."""
+    sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+    # Keys of the same members propose the same pairs: one of them is enough.
+    return bands.join(sizes.where("members > 3").dropDuplicates(["members", "digest"]), "key").select("key", "id")
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right."""
+    sets = [*left, *right]
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    repeated = count > 1
+    row, column = row[repeated[column]], (np.cumsum(repeated) - 1)[column[repeated[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, int(repeated.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), dtype=np.float32)
+        held[row[low:high], column[low:high] - start] = 1
+        common += (held[: len(left)] @ held[len(left) :].T).astype(np.int64)
+    return common
+
+
+def _within_keys(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the ``groups`` found so far, from all pairs that share a crowded band key.
+
+    Members of a key's largest group are linked already. Every other member is
+    compared with all members on full sets, in blocks against blocks. A block
+    gives one link per group that it joins to another, however many pairs do.
     """
-    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
-    open_pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    open_pairs = open_pairs.select("a", "b", F.coalesce("ca", "a").alias("ca"), F.coalesce("cb", "b").alias("cb")).where("ca <> cb")
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    touched = open_pairs.select(F.col("a").alias("id"), F.col("cb").alias("component"))
-    touched = touched.union(open_pairs.select("b", "ca")).distinct().join(sizes, "component")
-    touched = store(touched, "touched")
-    lanes = touched.groupBy("component").agg(
-        F.ceil(F.max("members") / BLOCK).alias("blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("lanes")
+    grouped = crowded.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    grouped = store(grouped.select("key", "id", F.coalesce("component", "id").alias("component")), "crowded")
+    largest = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+    largest = largest.agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("most"))
+    lanes = largest.where("most.n < members").select(
+        "key",
+        F.col("most.component").alias("largest"),
+        F.ceil(F.col("members") / BLOCK).alias("blocks"),
+        F.ceil((F.col("members") - F.col("most.n")) / BLOCK).alias("lanes"),
     )
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     part = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    members = groups.select(F.col("node").alias("id"), "component").join(lanes, "component")
-    members = members.select("id", "component", part("blocks").alias("block"), every("lanes").alias("lane"))
-    visitors = touched.select("id", "component").join(lanes, "component")
-    visitors = visitors.select("id", "component", part("lanes").alias("lane"), every("blocks").alias("block"))
+    rows = grouped.join(store(lanes, "lanes"), "key")
+    members = rows.select("key", "id", "component", part("blocks").alias("block"), every("lanes").alias("lane"))
+    visitors = rows.where("component <> largest")
+    visitors = visitors.select("key", "id", "component", part("lanes").alias("lane"), every("blocks").alias("block"))
 
     def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(members) and len(visitors):
-            counts = members["hashes"].map(len).to_numpy() // 8
-            everything = np.frombuffer(b"".join(members["hashes"]), np.uint64)
-            begins = np.cumsum(counts) - counts
-            for visitor, hashes in zip(visitors["id"], visitors["hashes"], strict=True):
-                own = np.frombuffer(hashes, np.uint64)
-                place = np.minimum(np.searchsorted(own, everything), len(own) - 1)
-                common = np.add.reduceat((own[place] == everything).astype(np.int64), begins)
-                near = np.flatnonzero(100 * common >= percent * (len(own) + counts - common))
-                if len(near):  # members are linked already: one of them stands for all
-                    found.append((visitor, members["id"].iloc[near[0]]))
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    keys = ["component", "block", "lane"]
-    names = [*keys, "id", "hashes"]  # renamed, as both sides come from the same tables
+        if not len(members) or not len(visitors):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        sides = [[np.frombuffer(x, np.uint64) for x in side["hashes"]] for side in (visitors, members)]
+        common = overlaps(*sides)
+        sizes = [np.array([len(x) for x in side]) for side in sides]
+        near = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        at, to = np.nonzero(near)
+        groups, place = np.unique(np.concatenate([visitors["component"].to_numpy()[at], members["component"].to_numpy()[to]]), return_inverse=True)
+        one, other = np.split(place, 2)
+        reached = np.arange(len(groups))
+        while (reached[one] != reached[other]).any():
+            smaller = np.minimum(reached[one], reached[other])
+            np.minimum.at(reached, one, smaller)
+            np.minimum.at(reached, other, smaller)
+        joined = np.flatnonzero(reached != np.arange(len(groups)))
+        return pd.DataFrame({"a": groups[reached[joined]], "b": groups[joined]}, dtype=np.int64)
+
+    keys = ["key", "block", "lane"]
+    names = [*keys, "id", "component", "hashes"]  # renamed, as both sides come from the same tables
     left = members.join(sets, "id").select(*names).toDF(*names).groupBy(*keys)
     right = visitors.join(sets, "id").select(*names).toDF(*names).groupBy(*keys)
     return left.cogroup(right).applyInPandas(compare, "a long, b long")
@@ -202,17 +233,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     repeat a ``doc_id`` share its component.
 
     Equal sets are merged before any comparison. Of the rest, sketches propose
-    each document's partners band by band; the likeliest are confirmed first,
-    and documents that still stand apart from a group they resemble are then
-    compared with all of it.
+    each document's partners band by band, and the likeliest are confirmed
+    first. Documents that share a band key with many others are then compared
+    with all of those that are not in their group yet.
     """
     sketches = store(document_sketches(documents, words), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     usable = sketches.where("registers is not null and doc_id is not null")
     classes = store(usable.groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.any_value("registers").alias("registers")), "classes")
     likely = store(_likely(_neighbours(_bands(classes)), classes, percent), "likely")
+    crowded = store(_crowded(_bands(classes)), "crowded")
 
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).union(crowded.select("id")).distinct()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -225,8 +257,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
     first = store(_confirmed(likely.withColumn("_place", best).where("_place <= 3"), sets, percent), "links")
     groups = store(connected_components(first), "groups")
-    more = store(_against_groups(likely, groups, sets, percent), "links")
-    apart = likely.join(groups.select(F.col("node").alias("a")), "a", "left_anti").join(groups.select(F.col("node").alias("b")), "b", "left_anti")
+    more = store(_within_keys(crowded, groups, sets, percent), "links")
+    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
+    apart = likely.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(ca, a) <> coalesce(cb, b)")
     links = first.union(more).union(_confirmed(apart, sets, percent))
     found = connected_components(links)
 

@@ -124,6 +124,25 @@ def test_near_duplicates_equal_a_full_comparison(documents, texts, words):
         assert sorted(r.doc_id for r in twice.collect()) == sorted(n for n, found in expected.items() if found[2])
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up letters: any two share 140 of 180 shingles, those of a pair 143 of 177.
+    draw = np.random.default_rng(8)
+    template = [f"t{n}" for n in range(144)]
+    tails = [[f"x{n}" for n in draw.integers(10**12, size=20)] for _ in range(2500)]
+    for n in range(0, 100, 2):
+        tails[n + 1][:3] = tails[n][:3]
+    rows = [(n, " ".join(template + tail)) for n, tail in enumerate(tails)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n - n % 2 if n < 100 else n for n in range(2500)}
+
+
+def test_hashes_shared_by_sets():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(30_000, size=n).astype(np.uint64)) for n in (1, 50, 20_000, 25_000, 3)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets[:3]]
+    assert near_dedup.overlaps(sets[:3], sets).tolist() == expected
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(n, n + 1) for n in range(100, 160)]
     edges = spark.createDataFrame([*chain, *((5, n) for n in range(10, 40)), (7, 7), (39, 3)], "a long, b long")
