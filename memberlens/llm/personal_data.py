@@ -27,6 +27,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: The next group of digits in a number of unknown form, and how many digits the number may have.
+GROUPS = {
+    2: (re.compile(r"[ -]?[0-9]++(?![^\W_])"), 19),
+    3: (re.compile(r"(?: *- *| +|\.)?(?:\([0-9]++\)|[0-9]++(?![^\W_]))"), 15),
+}
 #: Bits of the filter that tells tasks which patterns to look for: 2 MB at any corpus size.
 FILTER_BITS = 1 << 24
 #: Different seeds a pattern needs, and the confidence from which it is believed.
@@ -107,8 +112,35 @@ def _patterns(seeds: DataFrame) -> DataFrame:
     return best.where((F.col("best.n") >= LEAST_SEEDS) & (F.col("best.n") >= 0.9 * F.col("all"))).select("context", "best.kind")
 
 
+def _number_end(text: str, start: int, kind: int) -> int:
+    """Where a card or phone number that may be written in several groups of digits ends; ``start`` if none is there."""
+    group, most = GROUPS[kind]
+    end, at, digits = start, start + (kind == 3 and text.startswith("+", start)), 0
+    while (found := group.match(text, at)) and (digits := digits + len(_digits(found[0]))) <= most:
+        end = at = found.end()
+    return end
+
+
+def following_spans(text: str, start: int, word: str, known: dict[tuple[int, int], int]) -> list[tuple[int, int, int]]:
+    """(kind, start, end) of what would be an identifier of each kind where ``word`` starts.
+
+    That is the well-formed identifier that starts there (``known`` maps kind
+    and start to the end), else a number with all its groups of digits, else
+    the word without punctuation around it.
+    """
+    inner = start + len(word) - len(word.lstrip(EDGES))
+    end = inner + len(word.strip(EDGES))
+    found = []
+    for kind in range(len(KINDS)):
+        span = next(((at, known[kind, at]) for at in (start, inner) if (kind, at) in known), None)
+        if span is None and kind in GROUPS:
+            span = next(((at, stop) for at in (start, inner) if (stop := _number_end(text, at, kind)) >= end), None)
+        found.append((kind, *(span or (inner, end))))
+    return found
+
+
 def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every word that stands after one of the patterns, with its place."""
+    """What stands after each of the patterns, read as each kind, with its place."""
     slot = F.pmod("context", F.lit(FILTER_BITS))
     bits = patterns.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     shared = documents.sparkSession.sparkContext.broadcast({row.bucket: bytes(row.bits) for row in bits.collect()})  # FILTER_BITS at most
@@ -127,15 +159,16 @@ def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
                 starts, hashes = word_hashes(data)
                 if len(hashes) < 3:
                     continue
-                contexts = _contexts(hashes)
+                contexts, known = _contexts(hashes), None
                 for at in np.flatnonzero(wanted[contexts % FILTER_BITS] | wanted[contexts % FILTER_BITS + 1]):
                     word = re.match(rb"[^\x20\x09-\x0D]+", data[starts[at + 2] :])[0].decode("utf-8", "replace")
-                    value = word.strip(EDGES)
-                    start = len(data[: starts[at + 2]].decode("utf-8", "replace")) + len(word) - len(word.lstrip(EDGES))
-                    rows.append((doc_id, int(contexts[at]), value, start, start + len(value)))
-            yield pd.DataFrame(rows, columns=["doc_id", "context", "value", "start", "end"])
+                    start = len(data[: starts[at + 2]].decode("utf-8", "replace"))
+                    known = {(k, a): b for k, a, b in known_spans(text)} if known is None else known
+                    spans = following_spans(text, start, word, known)
+                    rows += [(doc_id, int(contexts[at]), k, text[a:b], a, b) for k, a, b in spans]
+            yield pd.DataFrame(rows, columns=["doc_id", "context", "kind", "value", "start", "end"])
 
-    return documents.select("doc_id", "text").mapInPandas(scan, "doc_id long, context long, value string, start int, end int")
+    return documents.select("doc_id", "text").mapInPandas(scan, "doc_id long, context long, kind int, value string, start int, end int")
 
 
 def _believed(followers: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -168,7 +201,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     scanned = store(seed_spans(documents), "identifiers")
     seeds = scanned.select(F.explode("seeds").alias("seed")).select("seed.*")
     patterns = store(_patterns(seeds), "patterns")
-    followers = store(_followers(documents, patterns).join(patterns, "context"), "followers")
+    followers = store(_followers(documents, patterns).join(patterns, ["context", "kind"]), "followers")
     believed = _believed(followers, seeds).select("context", "kind")
     new = followers.where("value rlike '[0-9@]'").join(believed, ["context", "kind"])
     new = new.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("new"))

@@ -33,6 +33,23 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert redacted[100] == "the member id is <EMAIL>, thanks" and redacted[200] == rows[-1][1]
 
 
+def test_contexts_reveal_numbers_written_in_groups(spark):
+    # Made-up phone numbers and test card numbers, well-formed ones first, then some of unknown form.
+    cards = ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100", "4222 2222 2222 2220"]
+    texts = [f"please call me +1 (974) 555-{3000 + n} today" for n in range(20)] + [f"my card number {card} please" for card in cards * 2]
+    unknown = {
+        "please call me 555 010 9999 today": "please call me <PHONE> today",
+        "please call me (555) 010-9998. 12 of us wait": "please call me <PHONE>. 12 of us wait",
+        "please call me (555 010 9997) or 2nd": "please call me (<PHONE>) or 2nd",
+        "my card number 4111 1111 1111 1112, 3 times": "my card number <CARD>, 3 times",
+        "please call him 555 010 9999 today": "please call him 555 010 9999 today",
+    }
+    documents = spark.createDataFrame(list(enumerate([*texts, *unknown])), "doc_id long, text string")
+    redacted = [r.text for r in personal_data.redact(documents).orderBy("doc_id").collect()]
+    assert redacted[len(texts) :] == list(unknown.values())
+    assert set(redacted[: len(texts)]) == {"please call me <PHONE> today", "my card number <CARD> please"}
+
+
 def test_toxicity_is_learned_from_positives_and_unlabelled_text(spark):
     # Made-up vocabulary; "grumbol" and "vexit..." stand for insults.
     draw = np.random.default_rng(3)
