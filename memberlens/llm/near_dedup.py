@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.shingles import mix, shingle_sets
+from memberlens.llm.shingles import mix, shingle_sets, text_id
 from memberlens.operators.components import connected_components
 from memberlens.sources.workspace import store
 
@@ -64,7 +64,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 
 
 def document_sketches(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, shingle count, two checksums that identify the shingle set, and registers (NULL without words)."""
+    """``doc_id``, ``text_id``, shingle count, two checksums that identify the shingle set, and registers (NULL without words)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,10 +74,10 @@ def document_sketches(documents: DataFrame, words: int) -> DataFrame:
                 registers = sketch(hashes).tobytes() if len(hashes) else None
                 rows.append((len(hashes), int(total.view(np.int64)), int(other.view(np.int64)), registers))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "registers"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())
+            yield out.assign(doc_id=batch["doc_id"], text_id=batch["text_id"])
 
-    schema = "n_shingles long, set_a long, set_b long, registers binary, doc_id long"
-    return documents.select("doc_id", "text").mapInPandas(read, schema)
+    schema = "n_shingles long, set_a long, set_b long, registers binary, doc_id long, text_id binary"
+    return documents.select("doc_id", text_id(), "text").mapInPandas(read, schema)
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
@@ -222,57 +222,79 @@ def _within_keys(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent
     return left.cogroup(right).applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Documents whose sets of distinct ``words``-word shingles overlap by
-    ``percent`` of their union or more are linked, and ``component_id`` is the
-    smallest ``doc_id`` reachable over links. ``kept`` marks that document. A
-    text of fewer words is one shingle; NULL, empty and blank texts have none
-    and link with nothing, and so do rows without a ``doc_id``. Rows that
-    repeat a ``doc_id`` share its component.
+def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_id`` and ``n_shingles`` of each document, and ``first``: the document that its component keeps.
 
-    Equal sets are merged before any comparison. Of the rest, sketches propose
-    each document's partners band by band, and the likeliest are confirmed
-    first. Documents that share a band key with many others are then compared
-    with all of those that are not in their group yet.
+    ``first`` has the smallest ``doc_id``, or none if no document of the component has one; it is NULL for texts without words.
     """
     sketches = store(document_sketches(documents, words), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
-    usable = sketches.where("registers is not null and doc_id is not null")
-    classes = store(usable.groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.any_value("registers").alias("registers")), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    classes = sketches.where("registers is not null").groupBy(*same_set).agg(first, F.any_value("registers").alias("registers"))
+    classes = store(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     likely = store(_likely(_neighbours(_bands(classes)), classes, percent), "likely")
     crowded = store(_crowded(_bands(classes)), "crowded")
 
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).union(crowded.select("id")).distinct()
+    involved = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(crowded.select("id")).distinct()
+    involved = classes.select("id", F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text")).join(involved, "id")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             hashes = [x.tobytes() for x in shingle_sets(batch["text"].tolist(), words)]
-            yield pd.DataFrame({"id": batch["doc_id"], "hashes": hashes})
+            yield pd.DataFrame({"id": batch["id"], "hashes": hashes})
 
-    texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
+    same_text = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
+    texts = documents.select("doc_id", text_id(), "text").join(involved, same_text).select("id", "text")
     sets = store(texts.mapInPandas(read, "id long, hashes binary").dropDuplicates(["id"]), "sets")
 
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
-    first = store(_confirmed(likely.withColumn("_place", best).where("_place <= 3"), sets, percent), "links")
-    groups = store(connected_components(first), "groups")
+    linked = store(_confirmed(likely.withColumn("_place", best).where("_place <= 3"), sets, percent), "links")
+    groups = store(connected_components(linked), "groups")
     more = store(_within_keys(crowded, groups, sets, percent), "links")
     of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
     apart = likely.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(ca, a) <> coalesce(cb, b)")
-    links = first.union(more).union(_confirmed(apart, sets, percent))
-    found = connected_components(links)
+    found = store(connected_components(linked.union(more).union(_confirmed(apart, sets, percent))), "components")
+
+    heads = found.join(classes.select(F.col("id").alias("node"), "first"), "node").groupBy("component").agg(F.min("first").alias("head"))
+    found = found.join(heads, "component").select(F.col("node").alias("id"), "head")
+    labelled = classes.join(found, "id", "left")
+    labelled = labelled.select(*(F.col(c).alias(f"_{c}") for c in same_set), F.coalesce("head", "first").alias("first"))
+    rows = sketches.drop("registers").join(labelled, [F.col(c) == F.col(f"_{c}") for c in same_set], "left")
+    return rows.select("doc_id", "text_id", "n_shingles", "first")
+
+
+def _kept() -> Column:
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("text_id").eqNullSafe(F.col("first.text_id"))
+    return F.col("first").isNull() | same
+
 
-    labelled = classes.join(found, classes["id"] == found["node"], "left")
-    labelled = labelled.select(*(F.col(c).alias(f"_{c}") for c in same_set), F.coalesce("component", "id").alias("_component"))
-    same = [F.col(c) == F.col(f"_{c}") for c in same_set]
-    rows = sketches.drop("registers").join(labelled, [*same, F.col("doc_id").isNotNull()], "left")
-    component = F.coalesce("_component", "doc_id")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents whose sets of distinct ``words``-word shingles overlap by
+    ``percent`` of their union or more are linked, and ``component_id`` is the
+    smallest ``doc_id`` reachable over links. ``kept`` marks that document. A
+    text of fewer words is one shingle; NULL, empty and blank texts have none
+    and link with nothing. Rows are told apart by their text as well, so that a
+    ``doc_id`` may be missing or repeated.
+
+    Equal sets are merged before any comparison. Of the rest, sketches propose
+    each document's partners band by band, and the likeliest are confirmed
+    first. Documents that share a band key with many others are then compared
+    with all of those that are not in their group yet.
+    """
+    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    return _labelled(documents, words, percent).select("doc_id", "n_shingles", component, _kept().alias("kept"))
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without near-duplicates of a document with a smaller ``doc_id``, and without repeated ids."""
-    dropped = near_duplicates(documents, words, percent).where("not kept").select("doc_id")
-    named = documents.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*documents.columns).union(documents.where("doc_id is null"))
+    """``documents`` without near-duplicates of a document with a smaller ``doc_id``, and without repeated rows.
+
+    Rows are repeated if ``doc_id`` and text are equal. Rows with neither a ``doc_id`` nor words all stay.
+    """
+    dropped = _labelled(documents, words, percent).where(~_kept()).select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
+    rows = documents.select(F.struct("*").alias("_row"), "doc_id", text_id())
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
+    told_apart = F.col("doc_id").isNotNull() | F.coalesce(F.col("_row.text").rlike(r"[^\x09-\x0D ]"), F.lit(False))
+    named = rows.where(told_apart).join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_id"])
+    return named.union(rows.where(~told_apart)).select(*(F.col("_row")[c].alias(c) for c in documents.columns))

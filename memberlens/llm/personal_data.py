@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.shingles import mix, word_hashes
+from memberlens.llm.shingles import mix, text_id, word_hashes
 from memberlens.sources.workspace import store
 
 #: In the order in which spans are listed.
@@ -99,10 +99,10 @@ def seed_spans(documents: DataFrame) -> DataFrame:
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
                 placed = ((k, text[a:b], _context_before(text, a)) for k, a, b in found)
                 seeds.append([{"kind": k, "value": v, "context": c} for k, v, c in placed if c is not None])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans, "seeds": seeds})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "spans": spans, "seeds": seeds})
 
-    schema = "doc_id long, spans array<struct<kind:int,start:int,end:int>>, seeds array<struct<kind:int,value:string,context:long>>"
-    return documents.select("doc_id", "text").mapInPandas(scan, schema)
+    schema = "doc_id long, text_id binary, spans array<struct<kind:int,start:int,end:int>>, seeds array<struct<kind:int,value:string,context:long>>"
+    return documents.select("doc_id", text_id(), "text").mapInPandas(scan, schema)
 
 
 def _patterns(seeds: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
             wanted[first + 1 : first + 1 + len(flags)] = flags[: len(wanted) - first - 1]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_id"], batch["text"], strict=True):
                 data = (text or "").encode("utf-8", "replace") if shared.value else b""
                 starts, hashes = word_hashes(data)
                 if len(hashes) < 3:
@@ -165,10 +165,12 @@ def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
                     start = len(data[: starts[at + 2]].decode("utf-8", "replace"))
                     known = {(k, a): b for k, a, b in known_spans(text)} if known is None else known
                     spans = following_spans(text, start, word, known)
-                    rows += [(doc_id, int(contexts[at]), k, text[a:b], a, b) for k, a, b in spans]
-            yield pd.DataFrame(rows, columns=["doc_id", "context", "kind", "value", "start", "end"])
+                    rows += [(doc_id, text_hash, int(contexts[at]), k, text[a:b], a, b) for k, a, b in spans]
+            yield pd.DataFrame(rows, columns=names)
 
-    return documents.select("doc_id", "text").mapInPandas(scan, "doc_id long, context long, kind int, value string, start int, end int")
+    schema = "doc_id long, text_id binary, context long, kind int, value string, start int, end int"
+    names = [column.split()[0] for column in schema.split(", ")]
+    return documents.select("doc_id", text_id(), "text").mapInPandas(scan, schema)
 
 
 def _believed(followers: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -191,9 +193,9 @@ def _believed(followers: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``base`` (well-formed identifiers) and ``spans`` (those and discovered ones).
+    """One row per document: ``doc_id``, ``text_id``, ``base`` (well-formed identifiers) and ``spans`` (those and discovered ones).
 
-    Both are arrays of (kind, start, end), sorted; ``kind`` indexes ``KINDS`` and
+    The last two are arrays of (kind, start, end), sorted; ``kind`` indexes ``KINDS`` and
     positions are code points. A discovered span holds a digit or ``@``, follows
     a believed pattern and overlaps no well-formed identifier. A NULL or empty
     text has none. ``documents`` is read twice.
@@ -204,11 +206,12 @@ def personal_data(documents: DataFrame) -> DataFrame:
     followers = store(_followers(documents, patterns).join(patterns, ["context", "kind"]), "followers")
     believed = _believed(followers, seeds).select("context", "kind")
     new = followers.where("value rlike '[0-9@]'").join(believed, ["context", "kind"])
-    new = new.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("new"))
-    joined = scanned.select("doc_id", "spans").join(new, "doc_id", "left")
+    new = new.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).agg(F.collect_set(F.struct("kind", "start", "end")).alias("new"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text"))
+    joined = scanned.select("doc_id", "text_id", "spans").join(new, same, "left")
     overlaps = lambda x: F.exists("spans", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
     fresh = F.coalesce(F.filter("new", lambda x: ~overlaps(x)), F.filter("spans", lambda _: F.lit(False)))
-    return joined.select("doc_id", F.sort_array("spans").alias("base"), F.sort_array(F.concat("spans", fresh)).alias("spans"))
+    return joined.select("doc_id", "text_id", F.sort_array("spans").alias("base"), F.sort_array(F.concat("spans", fresh)).alias("spans"))
 
 
 def span_report(documents: DataFrame) -> DataFrame:
@@ -222,8 +225,8 @@ def span_report(documents: DataFrame) -> DataFrame:
 
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with every found span replaced by its kind in angle brackets, other columns unchanged."""
-    found = personal_data(documents).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    found = found.dropDuplicates(["_id"])
+    found = personal_data(documents).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), F.col("spans").alias("_spans"))
+    found = found.dropDuplicates(["_id", "_text"])
 
     @F.pandas_udf("string")
     def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -239,6 +242,7 @@ def redact(documents: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    rows = documents.select(F.struct("*").alias("_row")).join(found, F.col("_row.doc_id") == F.col("_id"), "left")
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text"))
+    rows = documents.select(F.struct("*").alias("_row"), text_id()).join(found, same, "left")
     columns = [replace("_row.text", "_spans").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns]
     return rows.select(*columns)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes hashed at once; texts longer than this are cut at white space.
 CHUNK = 1 << 22
@@ -17,6 +19,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
+def text_id() -> Column:
+    """What tells the ``text`` of a row from others, where ``doc_id`` is missing or repeated."""
+    return F.unhex(F.sha2("text", 256)).alias("text_id")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

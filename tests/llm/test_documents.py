@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from memberlens.llm import mixing, near_dedup, packing, sharding, text_search, training_order
+from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, training_order
 from memberlens.llm.tokens import END_OF_DOCUMENT, default_vocabulary, encoder
 from memberlens.operators.components import connected_components
 
@@ -136,6 +136,15 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {n: n - n % 2 if n < 100 else n for n in range(2500)}
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    # Made-up texts and addresses: one doc_id for two texts, and rows without any.
+    one, two, three = (" ".join(f"{x}{n}" for n in range(30)) for x in "abc")
+    rows = [(1, one), (1, f"{two} a@mail.example"), (None, f"{three} b@mail.example"), (None, f"{three} b@mail.example"), (None, one), (None, None), (None, None)]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, one), (1, f"{two} <EMAIL>"), (None, f"{three} <EMAIL>"), (None, None), (None, None)]
+    assert Counter(map(tuple, personal_data.redact(kept).collect())) == Counter(expected)
+
+
 def test_hashes_shared_by_sets():
     draw = np.random.default_rng(2)
     sets = [np.unique(draw.integers(30_000, size=n).astype(np.uint64)) for n in (1, 50, 20_000, 25_000, 3)]
