@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, toxicity, training_order, vector_dedup
+from memberlens.llm import (
+    byte_bpe,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    sharding,
+    text_search,
+    toxicity,
+    training_order,
+    vector_dedup,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +68,13 @@ def search_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens as binary shards in a shuffled training order."""
     return training_order.training_shards(_table(spark, data_dir, "documents"))
+
+
+def encode_and_decode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count, token digest and decoded digest of every document."""
+    return byte_bpe.round_trip(_table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
