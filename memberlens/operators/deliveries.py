@@ -6,10 +6,14 @@ once. Results depend on what was delivered, not on the order of processing.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.birthdays import parse_birth_date
+from memberlens.operators.birthdays import AsOf, upcoming_birthday_rows
+from memberlens.operators.members import DEFAULT_MIN_POSTS
 from memberlens.sources.birthday_text import birthday_fields
 from memberlens.sources.lines import BLANK_LINE
 from memberlens.sources.member_csv import member_cells
@@ -59,3 +63,51 @@ def member_versions(lines: DataFrame) -> DataFrame:
     changed = ~F.col("held").eqNullSafe(F.lag("held").over(by_day))
     versions = daily.withColumn("changed", changed).where("changed")
     return versions.select("email", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "held.*")
+
+
+def birthday_greetings(people: DataFrame, links: DataFrame, members: DataFrame, as_of: AsOf = None,
+                       threshold: int = DEFAULT_MIN_POSTS) -> DataFrame:
+    """Members with an upcoming birthday and what they do now, one row per person and e-mail.
+
+    ``people`` are settled birth dates (:func:`birth_date_per_person`),
+    ``links`` says who uses which e-mail (``person_id``, ``email``), and
+    ``members`` are member versions (:func:`member_versions`), of which the one
+    that still holds counts. Links with a NULL, and people or e-mails that the
+    other tables lack, give no row.
+    """
+    upcoming = upcoming_birthday_rows(people.select("id", "birth_date"), as_of).select("id", "birth_date")
+    used = links.select(F.col("person_id").alias("id"), "email").where("id is not null and email is not null").distinct()
+    current = members.where("valid_to is null").select("email", "numPosts", "yearSignup")
+    return upcoming.join(used, "id").join(current, "email").select(
+        upcoming["id"], "email", "birth_date", F.date_format("birth_date", "MM-dd").alias("month_day"), "numPosts", "yearSignup",
+        F.coalesce(F.col("numPosts") >= threshold, F.lit(False)).alias("high_posts"),
+    )
+
+
+def delivery_gaps(feeds: dict[str, DataFrame], gap: _dt.timedelta = _dt.timedelta(hours=12)) -> DataFrame:
+    """When each feed delivered files and how long it was silent before, one row per burst of deliveries.
+
+    ``feeds`` names the feeds' line tables. A file arrives with its first line;
+    one that arrives more than ``gap`` after the file before it starts a new
+    burst. ``(feed, started_at, ended_at, files, lines, silent_since)``.
+
+    Files of one time slot as long as ``gap`` always share a burst, so they are
+    counted per slot first. Bursts are then found over slots, whose number
+    depends on the time covered and not on the files delivered.
+    """
+    per_feed = [lines.select(F.lit(name).alias("feed"), "file", F.col("arrived_at").cast("timestamp_ntz")) for name, lines in feeds.items()]
+    lines = per_feed[0]
+    for other in per_feed[1:]:
+        lines = lines.union(other)
+    files = lines.groupBy("feed", "file").agg(F.min("arrived_at").alias("at"), F.count(F.lit(1)).alias("lines"))
+    micros = lambda at: F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), at)
+    length = gap // _dt.timedelta(microseconds=1)
+    slots = files.groupBy("feed", F.floor(micros(F.col("at")) / length).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"))
+    in_order = Window.partitionBy("feed").orderBy("slot")
+    new = micros(F.col("first")) - micros(F.lag("last").over(in_order)) > length
+    bursts = slots.withColumn("new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("burst", F.sum("new").over(in_order))
+    bursts = bursts.groupBy("feed", "burst").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("files").alias("files"), F.sum("lines").alias("lines"))
+    silent = F.lag("ended_at").over(Window.partitionBy("feed").orderBy("burst"))
+    return bursts.select("feed", "started_at", "ended_at", "files", "lines", silent.alias("silent_since"))

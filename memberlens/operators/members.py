@@ -130,3 +130,28 @@ def email_conflicts(df: DataFrame) -> DataFrame:
     variants = df.where(F.col("email").isNotNull()).groupBy("email", "numPosts", "yearSignup", "referred", "ipAddress").count()
     per_email = variants.groupBy("email").agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
     return per_email.where("n_variants > 1")
+
+
+# Items kept per sketch level: ranks are off by less than 0.1% of the rows, and years of fewer rows are exact.
+SKETCH_ITEMS = 8000
+
+
+def post_sketches(df: DataFrame) -> DataFrame:
+    """``(yearSignup, n_posts, sketch)``: the posts of each sign-up year as a KLL quantile sketch.
+
+    Sketches of several deliveries can be stored and merged (``kll_merge_agg_bigint``).
+    ``n_posts`` counts the rows with a post count.
+    """
+    sketch = F.expr(f"kll_sketch_agg_bigint(CAST(numPosts AS BIGINT), {SKETCH_ITEMS})")
+    return df.groupBy("yearSignup").agg(F.count("numPosts").alias("n_posts"), sketch.alias("sketch"))
+
+
+def signup_year_post_percentiles(df: DataFrame) -> DataFrame:
+    """``(yearSignup, n_posts, p50, p90, p99)``: estimated percentiles of posts per sign-up year.
+
+    Each estimate is a post count of that year. Years without any have NULL
+    percentiles; a NULL year is a group of its own.
+    """
+    ranks = F.expr("CASE WHEN n_posts > 0 THEN kll_sketch_get_quantile_bigint(sketch, array(0.5D, 0.9D, 0.99D)) END")
+    found = post_sketches(df).select("yearSignup", "n_posts", ranks.alias("found"))
+    return found.select("yearSignup", "n_posts", *(F.col("found")[at].cast("int").alias(name) for at, name in enumerate(("p50", "p90", "p99"))))

@@ -11,6 +11,8 @@ tenth of all rows) is just one more hash-table probe.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,29 @@ def ip_prefix24_frequency(df: DataFrame, *, ip: str = IP, out: str = "freqIPv4Fi
     return attach_frequency(df, prefix24_code(ip), out, broadcast_counts=True, counts_from=counts_from)
 
 
+def heavy_networks(df: DataFrame, share: float = 0.01, *, ip: str = IP) -> DataFrame:
+    """Address ranges that hold more than ``share`` of all rows beyond what their heavy sub-ranges explain.
+
+    ``(network, own_members, all_members)`` for /24, /16 and /8 networks:
+    ``own_members`` counts a range's rows outside its heavy sub-ranges,
+    ``all_members`` all of its rows. Rows without a well-formed address belong
+    to no range but count towards the total. The levels build on one count per
+    /24 network, at most 2^24 rows whatever the input size.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    heavy = F.col("own") > total * F.lit(Decimal(str(share)))
+    level = key_counts(df, prefix24_code(ip), "code", "own").withColumn("all", F.col("own"))
+    found = []
+    for length, written in ((24, ("65536", "256", "1")), (16, ("256", "1")), (8, ("1",))):
+        level = level.withColumn("heavy", heavy)
+        parts = [F.expr(f"code div {unit} % 256").cast("string") for unit in written]
+        name = F.concat(F.concat_ws(".", *parts, *[F.lit("0")] * (4 - len(parts))), F.lit(f"/{length}"))
+        found.append(level.where("heavy").select(name.alias("network"), F.col("own").alias("own_members"), F.col("all").alias("all_members")))
+        rest = F.sum(F.when(F.col("heavy"), 0).otherwise(F.col("own")))
+        level = level.groupBy(F.shiftright("code", 8).alias("code")).agg(rest.alias("own"), F.sum("all").alias("all"))
+    return found[0].union(found[1]).union(found[2])
+
+
 # log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative standard error.
 HLL_LG_K = 14
 

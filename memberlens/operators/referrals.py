@@ -41,6 +41,68 @@ def referrer_activity(df: DataFrame, threshold: int = DEFAULT_MIN_POSTS) -> Data
     )
 
 
+def referrals_of_members(df: DataFrame) -> DataFrame:
+    """Distinct ``(referrer, email)``: who refers which member. NULL and empty e-mails are no members."""
+    named = df.where("email <> ''").select(F.explode(referrer_ids()).alias("referrer"), "email")
+    return named.distinct()
+
+
+def top_referrer_overlap(df: DataFrame, k: int = 100) -> DataFrame:
+    """``(referrer_a, referrer_b, members_a, members_b, shared)`` for the ``k`` referrers with the most members.
+
+    One row per pair of them that refers a member in common; ties at the cut go
+    to the smaller id. Members are first counted per combination of top
+    referrers, so pairs are formed for combinations, of at most ``k`` ids each,
+    and not for members. Runs a job when called.
+    """
+    named = store(referrals_of_members(df), "referrals")
+    top = named.groupBy("referrer").agg(F.count(F.lit(1)).alias("members")).orderBy(F.desc("members"), "referrer").limit(k)
+    top = store(top, "top-referrers")
+    by_member = named.join(F.broadcast(top.select("referrer")), "referrer").groupBy("email").agg(F.sort_array(F.collect_list("referrer")).alias("ids"))
+    combined = by_member.where(F.size("ids") > 1).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    first = combined.select("n", "ids", F.posexplode("ids").alias("at", "referrer_a"))
+    pairs = first.select("referrer_a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("referrer_b"), "n")
+    shared = pairs.groupBy("referrer_a", "referrer_b").agg(F.sum("n").alias("shared"))
+    size = lambda x: F.broadcast(top.select(F.col("referrer").alias(f"referrer_{x}"), F.col("members").alias(f"members_{x}")))
+    joined = shared.join(size("a"), "referrer_a").join(size("b"), "referrer_b")
+    return joined.select("referrer_a", "referrer_b", "members_a", "members_b", "shared")
+
+
+def referral_core(named: DataFrame, k: int) -> DataFrame:
+    """The largest part of ``(referrer, email)`` in which every referrer has ``k`` members and every member ``k`` referrers.
+
+    Each pass drops the referrers and members with fewer, until none is left to drop.
+    """
+    left, before = store(named, "core"), None
+    while (count := left.count()) != before and count:
+        before = count
+        for side in ("referrer", "email"):
+            enough = left.groupBy(side).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(side)
+            left = left.join(enough, side, "left_semi")
+        left = store(left.select("referrer", "email"), "core")
+    return left
+
+
+def referral_rings(df: DataFrame, k: int = 2) -> DataFrame:
+    """``(referrer, ring_id, members, ring_referrers, ring_members)`` for referrers who share members time and again.
+
+    Only the core counts: referrers with at least ``k`` members that at least
+    ``k`` of these referrers share. Core referrers who reach one another over
+    shared core members form a ring, named by its smallest id. ``members`` are
+    the core members of a referrer. Runs jobs when called.
+    """
+    core = referral_core(referrals_of_members(df), k)
+    links = core.join(core.groupBy("email").agg(F.min("referrer").alias("first")), "email")
+    rings = connected_components(links.select(F.col("first").alias("a"), F.col("referrer").alias("b")))
+    placed = core.join(rings.select(F.col("node").alias("referrer"), F.col("component").alias("ring")), "referrer", "left")
+    placed = store(placed.select("referrer", "email", F.coalesce("ring", "referrer").alias("ring_id")), "rings")
+    referrers = placed.groupBy("ring_id", "referrer").agg(F.count(F.lit(1)).alias("members"))
+    # All referrers of a member are in one ring, so a ring's distinct members are its distinct e-mails.
+    members = placed.select("ring_id", "email").distinct().groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_members"))
+    sizes = referrers.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_referrers")).join(members, "ring_id")
+    return referrers.join(sizes, "ring_id").select("referrer", "ring_id", "members", "ring_referrers", "ring_members")
+
+
 def referral_groups(df: DataFrame) -> DataFrame:
     """``(referrer, group_id, group_referrers, group_referrals)`` per distinct referrer id.
 

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.operators import birthdays as bops
-from memberlens.operators import deliveries, referrals
+from memberlens.operators import deliveries, emails, referrals, release
 from memberlens.operators import members as mops
 from memberlens.operators import network as nops
 from memberlens.plans.birthday_report import birthday_reports
@@ -125,10 +125,59 @@ def group_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.referral_groups(read_members(spark, data_dir))
 
 
+def compare_top_referrers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return referrals.top_referrer_overlap(read_members(spark, data_dir), k)
+
+
+def find_referral_rings(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    return referrals.referral_rings(read_members(spark, data_dir), k)
+
+
+def find_email_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return emails.email_typos(read_members(spark, data_dir))
+
+
+def find_heavy_networks(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return nops.heavy_networks(read_members(spark, data_dir), share)
+
+
+def estimate_post_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mops.signup_year_post_percentiles(read_members(spark, data_dir))
+
+
+def store_members_release(spark: SparkSession, data_dir: str, output_table: str = "members_release",
+                          database: str | None = None, k: int = 20) -> DataFrame:
+    """Build ``output_table``, which shows no group of fewer than ``k`` members, and return it read back."""
+    name = f"{database or new_database(spark, 'release')}.{output_table}"
+    if not overwrite_table(release.members_release(read_members(spark, data_dir), k), name):
+        raise RuntimeError(f"table {name} is missing after the write")
+    return read_table(spark, name)
+
+
 # Deliveries of the line feeds.
 
+USERS_FEEDS = ("member_lines", "member_update_lines")
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def settle_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.birth_date_per_person(spark.read.parquet(f"{data_dir.rstrip('/')}/birthday_lines.parquet"))
+    return deliveries.birth_date_per_person(_table(spark, data_dir, "birthday_lines"))
+
+
+def list_birthday_greetings(spark: SparkSession, data_dir: str, as_of: _dt.date = REPORT_AS_OF) -> DataFrame:
+    """Members to greet, from the birthday feed, both users feeds and the table of who uses which e-mail."""
+    first, later = (_table(spark, data_dir, name) for name in USERS_FEEDS)
+    people = deliveries.birth_date_per_person(_table(spark, data_dir, "birthday_lines"))
+    members = deliveries.member_versions(first.unionByName(later))
+    return deliveries.birthday_greetings(people, _table(spark, data_dir, "member_persons"), members, as_of)
+
+
+def find_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of files and the silence before them, for all three landing feeds."""
+    return deliveries.delivery_gaps({name: _table(spark, data_dir, name) for name in (*USERS_FEEDS, "birthday_lines")})
 
 
 def store_member_history(spark: SparkSession, data_dir: str, output_table: str = "member_history",

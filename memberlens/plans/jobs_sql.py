@@ -229,3 +229,78 @@ SELECT referrer, count(DISTINCT row_no) AS referrals, count(DISTINCT email) AS m
   count(DISTINCT email) FILTER (numPosts >= 20) AS high_posters, count(DISTINCT prefix24) AS networks
 FROM entries WHERE regexp_full_match(referrer, 'm[0-9]+') GROUP BY referrer
 """
+
+HEAVY_NETWORKS_SQL = _MEMBER_KEYS + """
+, counts AS (
+  SELECT prefix24, count(*) AS n, split_part(prefix24, '.', 1) AS a, split_part(prefix24, '.', 2) AS b
+  FROM keyed WHERE prefix24 IS NOT NULL GROUP BY prefix24
+), total AS (SELECT count(*) AS n FROM members),
+narrow AS (SELECT *, n * 100 > (SELECT n FROM total) AS heavy FROM counts),
+middle AS (
+  SELECT a, b, coalesce(sum(n) FILTER (NOT heavy), 0) AS own, sum(n) AS every,
+    coalesce(sum(n) FILTER (NOT heavy), 0) * 100 > (SELECT n FROM total) AS heavy
+  FROM narrow GROUP BY a, b
+), wide AS (
+  SELECT a, coalesce(sum(own) FILTER (NOT heavy), 0) AS own, sum(every) AS every FROM middle GROUP BY a
+)
+SELECT prefix24 || '.0/24' AS network, CAST(n AS BIGINT) AS own_members, CAST(n AS BIGINT) AS all_members FROM narrow WHERE heavy
+UNION ALL SELECT a || '.' || b || '.0.0/16', CAST(own AS BIGINT), CAST(every AS BIGINT) FROM middle WHERE heavy
+UNION ALL SELECT a || '.0.0.0/8', CAST(own AS BIGINT), CAST(every AS BIGINT) FROM wide WHERE own * 100 > (SELECT n FROM total)
+"""
+
+# Distinct (referrer, email) pairs over the members view.
+_REFERRALS = """
+WITH referrals AS (
+  SELECT DISTINCT referrer, email
+  FROM (SELECT email, trim(unnest(string_split(referred, '|')), ' ') AS referrer FROM members WHERE email <> '')
+  WHERE regexp_full_match(referrer, 'm[0-9]+')
+)
+"""
+
+TOP_REFERRER_OVERLAP_SQL = _REFERRALS + """
+, top AS (SELECT referrer, count(*) AS n FROM referrals GROUP BY referrer ORDER BY n DESC, referrer LIMIT 100)
+SELECT a.referrer AS referrer_a, b.referrer AS referrer_b, any_value(ta.n) AS members_a, any_value(tb.n) AS members_b, count(*) AS shared
+FROM referrals a JOIN referrals b ON a.email = b.email AND a.referrer < b.referrer
+JOIN top ta ON ta.referrer = a.referrer JOIN top tb ON tb.referrer = b.referrer
+GROUP BY a.referrer, b.referrer
+"""
+
+MEMBERS_RELEASE_SQL = _MEMBER_KEYS + """
+, r AS (
+  SELECT yearSignup, email, numPosts >= 20 AS high, prefix24 || '.0/24' AS narrow,
+    split_part(prefix24, '.', 1) || '.' || split_part(prefix24, '.', 2) || '.0.0/16' AS middle,
+    split_part(prefix24, '.', 1) || '.0.0.0/8' AS wide
+  FROM keyed WHERE email IS NOT NULL
+), p1 AS (
+  SELECT yearSignup, narrow AS network, count(DISTINCT email) AS members, count(DISTINCT email) FILTER (high) AS high_posters
+  FROM r WHERE narrow IS NOT NULL GROUP BY 1, 2 HAVING members >= 20
+), r1 AS (SELECT * FROM r WHERE NOT EXISTS (FROM p1 WHERE network = narrow AND p1.yearSignup IS NOT DISTINCT FROM r.yearSignup)),
+p2 AS (
+  SELECT yearSignup, middle AS network, count(DISTINCT email) AS members, count(DISTINCT email) FILTER (high) AS high_posters
+  FROM r1 WHERE middle IS NOT NULL GROUP BY 1, 2 HAVING members >= 20
+), r2 AS (SELECT * FROM r1 WHERE NOT EXISTS (FROM p2 WHERE network = middle AND p2.yearSignup IS NOT DISTINCT FROM r1.yearSignup)),
+p3 AS (
+  SELECT yearSignup, wide AS network, count(DISTINCT email) AS members, count(DISTINCT email) FILTER (high) AS high_posters
+  FROM r2 WHERE wide IS NOT NULL GROUP BY 1, 2 HAVING members >= 20
+), r3 AS (SELECT * FROM r2 WHERE NOT EXISTS (FROM p3 WHERE network = wide AND p3.yearSignup IS NOT DISTINCT FROM r2.yearSignup))
+FROM p1 UNION ALL FROM p2 UNION ALL FROM p3 UNION ALL
+SELECT yearSignup, '*', count(DISTINCT email) AS members, count(DISTINCT email) FILTER (high)
+FROM r3 GROUP BY yearSignup HAVING count(DISTINCT email) >= 20
+"""
+
+DELIVERY_GAPS_SQL = """
+WITH files AS (
+  SELECT feed, file, min(arrived_at) AS came, count(*) AS lines
+  FROM (SELECT 'member_lines' AS feed, file, arrived_at FROM member_lines
+    UNION ALL SELECT 'member_update_lines', file, arrived_at FROM member_update_lines
+    UNION ALL SELECT 'birthday_lines', file, arrived_at FROM birthday_lines)
+  GROUP BY feed, file
+), marked AS (
+  SELECT *, coalesce(came > lag(came) OVER (PARTITION BY feed ORDER BY came) + INTERVAL 12 HOUR, true) AS new FROM files
+), numbered AS (SELECT *, sum(new::INT) OVER (PARTITION BY feed ORDER BY came) AS burst FROM marked),
+bursts AS (
+  SELECT feed, burst, min(came) AS started_at, max(came) AS ended_at, count(*) AS files, CAST(sum(lines) AS BIGINT) AS lines
+  FROM numbered GROUP BY feed, burst
+)
+SELECT feed, started_at, ended_at, files, lines, lag(ended_at) OVER (PARTITION BY feed ORDER BY burst) AS silent_since FROM bursts
+"""

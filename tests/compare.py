@@ -8,7 +8,7 @@ import os
 import duckdb
 
 
-PROJECT_TABLES = ("members", "birthdays", "member_lines", "birthday_lines")
+PROJECT_TABLES = ("members", "birthdays", "member_lines", "birthday_lines", "member_update_lines", "member_persons")
 
 
 def duckdb_rows(sql: str, data_dir: str, tables=PROJECT_TABLES) -> tuple[list[str], list[tuple]]:

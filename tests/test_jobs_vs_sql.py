@@ -28,6 +28,10 @@ CASES = [
     (jobs.compare_signup_cohorts, sql.SIGNUP_COHORT_ACTIVITY_SQL, False),
     (jobs.find_email_conflicts, sql.EMAIL_CONFLICTS_SQL, False),
     (jobs.measure_referrers, sql.REFERRER_ACTIVITY_SQL, False),
+    (jobs.find_heavy_networks, sql.HEAVY_NETWORKS_SQL, False),
+    (jobs.compare_top_referrers, sql.TOP_REFERRER_OVERLAP_SQL, False),
+    (jobs.store_members_release, sql.MEMBERS_RELEASE_SQL, False),
+    (jobs.find_delivery_gaps, sql.DELIVERY_GAPS_SQL, False),
     (jobs.conform_members, sql.MEMBER_ROWS_SQL, False),
     (jobs.enrich_and_store_members, sql.ENRICH_MEMBERS_SQL, False),
     (jobs.tag_month_day, sql.BIRTHDAY_MONTH_DAY_SQL, False),

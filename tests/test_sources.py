@@ -18,6 +18,7 @@ from memberlens.sources import (
     read_numbered_lines,
     register_birthday_table,
 )
+from memberlens.sources.member_csv import member_csv_stream
 
 @pytest.fixture()
 def user_dir(tmp_path):
@@ -161,6 +162,8 @@ AWKWARD_LINES = {
     'u2,1,2020,m1,"192.0.2.1': ("u2", 1, 2020, "m1", '"192.0.2.1'),
     '"x,y","7",,"",z\r': ("x,y", 7, None, None, "z"),
     "wide,1,2020,m1,z" + "," * 21_000: ("wide", 1, 2020, "m1", "z"),
+    "\0nul@x.example,1,2020,m1,192.0.2.1": ("\0nul@x.example", 1, 2020, "m1", "192.0.2.1"),
+    '\0,"\0",2020,a\0b\0,\0\0': ("\0", None, 2020, "a\0b\0", "\0\0"),
 }
 
 
@@ -169,7 +172,10 @@ def test_awkward_user_lines(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_member_csv(spark, str(tmp_path)).collect())
     assert rows == sorted(AWKWARD_LINES.values())
     report = malformed_member_lines(spark, str(tmp_path)).collect()
-    assert [(r.line_no, r.reason) for r in report] == [(7, "field_count")]
+    assert [(r.line_no, r.reason) for r in report] == [(7, "field_count"), (9, "bad_number")]
+    query = member_csv_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("awkward").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(tuple(r) for r in spark.table("awkward").collect()) == rows
 
 
 def test_a_carriage_return_inside_a_birthday_line(spark, tmp_path):
