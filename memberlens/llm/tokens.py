@@ -31,18 +31,32 @@ def read_vocabulary(spark: SparkSession, path: str) -> Any:
 
 
 @cache
-def _encoding(ranks: bytes) -> Any:
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Any:
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
         "byte_bpe",
-        pat_str=SPLIT_PATTERN,
+        pat_str=pattern,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
         special_tokens=SPECIAL_TOKENS,
     )
 
 
+def _split_first(ranks: bytes, text: str) -> list[int]:
+    """Ids of a text whose white space is too long for the encoding's own pattern search: split here, encoded word by word."""
+    import regex
+
+    word_ids = _encoding(ranks, r"(?s:.+)").encode_ordinary
+    name, end = next(iter(SPECIAL_TOKENS.items()))
+    found: list[int] = []
+    for at, part in enumerate(text.split(name)):
+        found += [end] * (at > 0)
+        for word in regex.findall(SPLIT_PATTERN, part):
+            found += word_ids(word)
+    return found
+
+
 def encoder(ranks: bytes) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its ids (little-endian unsigned 32 bits) and the end id.
 
@@ -52,7 +66,10 @@ def encoder(ranks: bytes) -> Callable[[str | None], np.ndarray]:
     encode = _encoding(ranks).encode
 
     def ids(text: str | None) -> np.ndarray:
-        found = encode(text or "", allowed_special="all")
+        try:
+            found = encode(text or "", allowed_special="all")
+        except ValueError:  # the pattern search ran out of stack
+            found = _split_first(ranks, text)
         found.append(END_OF_DOCUMENT)
         return np.frombuffer(array.array("I", found), dtype="<u4")
 

@@ -53,3 +53,18 @@ def test_every_token_encodes_to_itself(library):
 
 def test_an_empty_table_has_no_rows(spark):
     assert byte_bpe.round_trip(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_ids_of_long_white_space_match_the_other_library():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from memberlens.llm.tokens import END_OF_DOCUMENT, encoder
+
+    with open(default_vocabulary(), "rb") as file:
+        ids_of = encoder(file.read())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    long = [" " * 1_000_000, "\n" * 1_000_000, "a" + " " * 1_000_000 + "b<|endoftext|> c  d"]
+    for text in [*(t or "" for t in made_up_texts()), *long]:
+        assert ids_of(text).tolist() == [*library.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
