@@ -54,13 +54,24 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Similarity of sketches row by row, corrected for registers that agree by chance, and its standard error at 0.8."""
-    used = np.maximum(((a > 0) | (b > 0)).sum(axis=1), 1)
-    agree = ((a == b) & (a > 0)).sum(axis=1) / used
+def estimate(agree: np.ndarray, used: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of sketches from their equal and their used registers, corrected for chance, and its standard error at 0.8."""
+    used = np.maximum(used, 1)
     # Two minima of rates r and s fall into one cell of relative width w with probability w * r * s / (r + s)^2.
     chance = 0.72 / (1 << MANTISSA) * size_a * size_b / (size_a + size_b) ** 2
-    return (agree - chance) / (1 - chance), np.sqrt(0.16 / used)
+    return (agree / used - chance) / (1 - chance), np.sqrt(0.16 / used)
+
+
+def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of a sketch on the left and one on the right may be similar enough, as a matrix."""
+    agree = np.zeros((len(a), len(b)), dtype=np.int16)
+    for at in range(REGISTERS):
+        agree += (a[:, at, None] == b[:, at]) & (b[:, at] > 0)
+    unused = (a == 0).astype(np.float32) @ (b == 0).astype(np.float32).T
+    size_a = size_a[:, None]
+    found, error = estimate(agree, REGISTERS - unused, size_a, size_b)
+    # The smaller set's share of the larger one bounds their similarity.
+    return (found >= percent / 100 - MARGIN * error) & (100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b))
 
 
 def document_sketches(documents: DataFrame, words: int) -> DataFrame:
@@ -84,7 +95,7 @@ def _bands(sketches: DataFrame) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                keys = band_keys(np.frombuffer(b"".join(batch["registers"]), dtype=np.uint16).reshape(-1, REGISTERS))
+                keys = band_keys(_registers(batch["registers"]))
                 ids = np.repeat(batch["id"].to_numpy(), keys.shape[1])
                 order = mix(ids.view(np.uint64) ^ keys.ravel().view(np.uint64)).view(np.int64)
                 yield pd.DataFrame({"key": keys.ravel(), "order": order, "id": ids})
@@ -92,6 +103,23 @@ def _bands(sketches: DataFrame) -> DataFrame:
     return sketches.select("id", "registers").mapInPandas(split, "key long, order long, id long")
 
 
+def _shared_keys(bands: DataFrame) -> DataFrame:
+    """Band keys of several members: how many, the first, last and sum of their ids, and a digest of them."""
+    id_ = F.col("id")
+    sizes = bands.groupBy("key").agg(
+        F.count(F.lit(1)).alias("members"), F.min(id_).alias("first"), F.max(id_).alias("last"),
+        F.sum(id_.cast("decimal(38,0)")).alias("total"), F.bit_xor(F.xxhash64(id_)).alias("digest"))
+    return sizes.where("members > 1")
+
+
+def _small_pairs(keys: DataFrame) -> DataFrame:
+    """All pairs of the keys with two or three members."""
+    two = keys.where("members <= 3").select(F.col("first").alias("a"), F.col("last").alias("b"))
+    third = (F.col("total") - F.col("first") - F.col("last")).cast("long")
+    three = keys.where("members = 3").select("first", third.alias("middle"), "last")
+    return two.union(three.select("first", "middle")).union(three.select("middle", "last"))
+
+
 def _neighbours(bands: DataFrame) -> DataFrame:
     """Pairs that follow each other, or nearly, within a band's key.
 
@@ -112,8 +140,12 @@ def _neighbours(bands: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"a": np.minimum(ids[here], ids[here - step]), "b": np.maximum(ids[here], ids[here - step])})
             last = rows.iloc[-2:]
 
-    ranged = bands.repartitionByRange("key", "order").sortWithinPartitions("key", "order")
-    return ranged.mapInPandas(pair, "a long, b long").where("a < b").distinct()
+    ranged = bands.select("key", "order", "id").repartitionByRange("key", "order").sortWithinPartitions("key", "order")
+    return ranged.mapInPandas(pair, "a long, b long").where("a < b")
+
+
+def _registers(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.uint16).reshape(-1, REGISTERS)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -123,8 +155,9 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     def score(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=float)
-        both = [np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, REGISTERS) for x in (a, b)]
-        found, error = estimate(*both, size_a.to_numpy(float), size_b.to_numpy(float))
+        a, b = _registers(a), _registers(b)
+        agree, used = ((a == b) & (a > 0)).sum(axis=1), ((a > 0) | (b > 0)).sum(axis=1)
+        found, error = estimate(agree, used, size_a.to_numpy(float), size_b.to_numpy(float))
         return pd.Series(np.where(found >= percent / 100 - MARGIN * error, found, np.nan))
 
     sides = [sketches.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab"]
@@ -148,13 +181,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").where(linked("ha", "hb")).select("a", "b")
 
 
-def _crowded(bands: DataFrame) -> DataFrame:
-    """Rows ``key``, ``id`` of the band keys with more members than ``_neighbours`` pairs with each other."""
-    sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("digest"))
-    # Keys of the same members propose the same pairs: one of them is enough.
-    return bands.join(sizes.where("members > 3").dropDuplicates(["members", "digest"]), "key").select("key", "id")
-
-
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many hashes each set on the left shares with each on the right."""
     sets = [*left, *right]
@@ -173,12 +199,13 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _within_keys(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join the ``groups`` found so far, from all pairs that share a crowded band key.
+def _within_keys(crowded: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Members of crowded band keys that may be similar to one of another group, block against block.
 
     Members of a key's largest group are linked already. Every other member is
-    compared with all members on full sets, in blocks against blocks. A block
-    gives one link per group that it joins to another, however many pairs do.
+    compared with all members on sketches, in blocks against blocks. Only those
+    with a possible partner outside their own of the ``groups`` found so far
+    remain for a comparison on full sets.
     """
     grouped = crowded.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
     grouped = store(grouped.select("key", "id", F.coalesce("component", "id").alias("component")), "crowded")
@@ -197,9 +224,32 @@ def _within_keys(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent
     visitors = rows.where("component <> largest")
     visitors = visitors.select("key", "id", "component", part("lanes").alias("lane"), every("blocks").alias("block"))
 
-    def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+    def screen(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+        sides = [visitors, members]
         if not len(members) or not len(visitors):
-            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+            return members.iloc[:0].drop(columns=["registers", "n_shingles"]).assign(visits=False)
+        near = possible(*(_registers(x["registers"]) for x in sides), *(x["n_shingles"].to_numpy(float) for x in sides), percent)
+        near &= visitors["component"].to_numpy()[:, None] != members["component"].to_numpy()
+        out = [side[near.any(axis=axis)].assign(visits=axis == 1) for side, axis in zip(sides, (1, 0), strict=True)]
+        return pd.concat(out).drop(columns=["registers", "n_shingles"])
+
+    names = [*BLOCK_OF, "id", "component", "registers", "n_shingles"]  # renamed, as both sides come from the same tables
+    left = members.join(classes, "id").select(*names).toDF(*names).groupBy(*BLOCK_OF)
+    right = visitors.join(classes, "id").select(*names).toDF(*names).groupBy(*BLOCK_OF)
+    return left.cogroup(right).applyInPandas(screen, "key long, block long, lane long, id long, component long, visits boolean")
+
+
+BLOCK_OF = ["key", "block", "lane"]
+
+
+def _linked_groups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups, from the members that :func:`_within_keys` found, compared on full sets.
+
+    A block gives one link per group that it joins to another, however many pairs do.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        visitors, members = rows[rows["visits"]], rows[~rows["visits"]]
         sides = [[np.frombuffer(x, np.uint64) for x in side["hashes"]] for side in (visitors, members)]
         common = overlaps(*sides)
         sizes = [np.array([len(x) for x in side]) for side in sides]
@@ -215,11 +265,21 @@ def _within_keys(crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent
         joined = np.flatnonzero(reached != np.arange(len(groups)))
         return pd.DataFrame({"a": groups[reached[joined]], "b": groups[joined]}, dtype=np.int64)
 
-    keys = ["key", "block", "lane"]
-    names = [*keys, "id", "component", "hashes"]  # renamed, as both sides come from the same tables
-    left = members.join(sets, "id").select(*names).toDF(*names).groupBy(*keys)
-    right = visitors.join(sets, "id").select(*names).toDF(*names).groupBy(*keys)
-    return left.cogroup(right).applyInPandas(compare, "a long, b long")
+    return near.join(sets, "id").groupBy(*BLOCK_OF).applyInPandas(compare, "a long, b long")
+
+
+def _sets(documents: DataFrame, classes: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets (``id``, ``hashes``) of the classes with the given ``ids``, read from one document each."""
+    involved = classes.select("id", F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text")).join(ids.distinct(), "id")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [x.tobytes() for x in shingle_sets(batch["text"].tolist(), words)]
+            yield pd.DataFrame({"id": batch["id"], "hashes": hashes})
+
+    same_text = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
+    texts = documents.select("doc_id", text_id(), "text").join(involved, same_text).select("id", "text")
+    return store(texts.mapInPandas(read, "id long, hashes binary").dropDuplicates(["id"]), "sets")
 
 
 def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -232,28 +292,26 @@ def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
     classes = sketches.where("registers is not null").groupBy(*same_set).agg(first, F.any_value("registers").alias("registers"))
     classes = store(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
-    likely = store(_likely(_neighbours(_bands(classes)), classes, percent), "likely")
-    crowded = store(_crowded(_bands(classes)), "crowded")
-
-    involved = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(crowded.select("id")).distinct()
-    involved = classes.select("id", F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text")).join(involved, "id")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = [x.tobytes() for x in shingle_sets(batch["text"].tolist(), words)]
-            yield pd.DataFrame({"id": batch["id"], "hashes": hashes})
-
-    same_text = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
-    texts = documents.select("doc_id", text_id(), "text").join(involved, same_text).select("id", "text")
-    sets = store(texts.mapInPandas(read, "id long, hashes binary").dropDuplicates(["id"]), "sets")
+    bands = store(_bands(classes), "bands")
+    keys = store(_shared_keys(bands), "band-keys")
+    crowded = store(bands.join(keys.where("members > 3").select("key"), "key"), "crowded")
+    likely = store(_likely(_small_pairs(keys).union(_neighbours(crowded)).distinct(), classes, percent), "likely")
 
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
-    linked = store(_confirmed(likely.withColumn("_place", best).where("_place <= 3"), sets, percent), "links")
+    likeliest = store(likely.withColumn("_place", best).where("_place <= 3"), "likeliest")
+    ends = lambda pairs: pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    linked = store(_confirmed(likeliest, _sets(documents, classes, ends(likeliest), words), percent), "links")
     groups = store(connected_components(linked), "groups")
-    more = store(_within_keys(crowded, groups, sets, percent), "links")
+
+    # Keys of the same members propose the same pairs: one of them is enough.
+    different = keys.where("members > 3").dropDuplicates(["members", "digest"]).select("key")
+    near = store(_within_keys(crowded.join(different, "key").select("key", "id"), groups, classes, percent), "near")
     of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
     apart = likely.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(ca, a) <> coalesce(cb, b)")
-    found = store(connected_components(linked.union(more).union(_confirmed(apart, sets, percent))), "components")
+    apart = store(apart.select("a", "b"), "apart")
+    sets = _sets(documents, classes, ends(apart).union(near.select("id")), words)
+    more = _linked_groups(near, sets, percent).union(_confirmed(apart, sets, percent))
+    found = store(connected_components(linked.union(more)), "components")
 
     heads = found.join(classes.select(F.col("id").alias("node"), "first"), "node").groupBy("component").agg(F.min("first").alias("head"))
     found = found.join(heads, "component").select(F.col("node").alias("id"), "head")
