@@ -55,7 +55,7 @@ WITH RECURSIVE tokens(turn, word, place, id) AS (
         FROM pairs JOIN lowest USING (word) WHERE place <> gone
     )
 )
-SELECT word, id FROM (SELECT *, max(turn) OVER (PARTITION BY word) AS last FROM tokens) WHERE turn = last ORDER BY place
+SELECT word, id FROM tokens JOIN (SELECT word, max(turn) AS turn FROM tokens GROUP BY word) USING (word, turn) ORDER BY place
 """
 
 # The same for long words, such as runs of spaces: one turn merges all pairs of the lowest rank from left to right.
@@ -77,7 +77,7 @@ WITH RECURSIVE tokens(turn, word, place, id) AS (
         FROM (SELECT *, lag(in_run, 1, 0) OVER (ORDER BY place) AS run_before FROM runs) WHERE run_before % 2 = 0
     )
 )
-SELECT word, id FROM (SELECT *, max(turn) OVER (PARTITION BY word) AS last FROM tokens) WHERE turn = last ORDER BY place
+SELECT word, id FROM tokens JOIN (SELECT word, max(turn) AS turn FROM tokens GROUP BY word) USING (word, turn) ORDER BY place
 """
 
 DECODE_SQL = """
