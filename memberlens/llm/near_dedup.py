@@ -64,9 +64,12 @@ def estimate(agree: np.ndarray, used: np.ndarray, size_a: np.ndarray, size_b: np
 
 def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of a sketch on the left and one on the right may be similar enough, as a matrix."""
-    agree = np.zeros((len(a), len(b)), dtype=np.int16)
-    for at in range(REGISTERS):
-        agree += (a[:, at, None] == b[:, at]) & (b[:, at] > 0)
+    agree = np.zeros((len(a), len(b)), dtype=np.uint8)
+    same = np.empty(agree.shape, dtype=bool)
+    # A register without a hash takes a value on the right that none has on the left.
+    for left, right in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(np.where(b > 0, b, 0xFFFF).astype(np.uint16).T), strict=True):
+        np.equal(left[:, None], right, out=same)
+        agree += same.view(np.uint8)
     unused = (a == 0).astype(np.float32) @ (b == 0).astype(np.float32).T
     size_a = size_a[:, None]
     found, error = estimate(agree, REGISTERS - unused, size_a, size_b)
