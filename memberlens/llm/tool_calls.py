@@ -89,35 +89,41 @@ def format_conversations(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``place`` and ``part``, each result directly follows its call, and each
     call the calls it refers to.
 
-    Identifiers count within a conversation. Of several results for one call
-    the earliest is linked and the others are kept as ``repeated result``; a
-    result without a call is kept as ``no call``, a call without a result as
-    ``no result``. Calls in a circle of references stay at their own turn.
-    Rows without a ``conv_id`` or identifier link with nothing.
+    Identifiers count within a conversation. The earliest call with an
+    identifier is linked with the earliest result for it. Other calls with that
+    identifier are kept as ``repeated identifier`` and other results as
+    ``repeated result``, equal ones included; a result without a call is kept
+    as ``no call``, a call without a result as ``no result``. Calls in a circle
+    of references stay at their own turn. Arguments that are no valid JSON are
+    written as text. Rows without a ``conv_id`` or identifier link with nothing.
     """
-    calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).select("conv_id", "turn", "place", "call.*")
-    calls = store(calls, "calls")
-    results = messages.where("role = 'tool'").select("conv_id", F.col("call_id").alias("id"), F.col("turn").alias("at"), F.col("text").alias("content"))
-    first = results.where("id is not null").groupBy("conv_id", "id").agg(F.min(F.struct("at", "content")).alias("result"))
-    linked = check_arguments(calls, tools).join(order_calls(calls), ["conv_id", "id"], "left").join(first, ["conv_id", "id"], "left")
+    number = F.monotonically_increasing_id().alias("row")
+    calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call"))
+    calls = store(calls.select("conv_id", "turn", "place", "call.id", "call.name", "call.arguments", number), "calls")
+    results = messages.where("role = 'tool'")
+    results = store(results.select("conv_id", F.col("call_id").alias("id"), F.col("turn").alias("at"), F.col("text").alias("content"), number), "results")
+    known = calls.where("id is not null").groupBy("conv_id", "id").agg(F.min(F.struct("turn", "place", "row"))["row"].alias("first_call"))
+    first = results.where("id is not null").groupBy("conv_id", "id").agg(F.min(F.struct("at", "content", "row")).alias("result"))
+    placed = order_calls(calls).join(known, ["conv_id", "id"]).join(first, ["conv_id", "id"], "left")
+    linked = check_arguments(calls, tools).join(placed, ["conv_id", "id"], "left")
     at = [F.coalesce("ready", "turn").alias("turn"), F.coalesce("depth", F.lit(0)).alias("depth"), F.col("place")]
     circular = F.when(F.col("depth").isNull() & F.col("id").isNotNull(), F.array(F.lit("circular reference"))).otherwise(F.array())
-    unanswered = F.when(F.col("result").isNull(), F.array(F.lit("no result"))).otherwise(F.array())
-    written = F.struct(F.expr("try_parse_json(arguments)").alias("arguments"), "id", "name", F.lit("call").alias("type"))
+    is_first = F.coalesce(F.col("row") == F.col("first_call"), F.lit(True))
+    unanswered = F.when(~is_first, F.array(F.lit("repeated identifier"))).when(F.col("result").isNull(), F.array(F.lit("no result"))).otherwise(F.array())
+    arguments = F.expr("coalesce(try_parse_json(arguments), cast(arguments as variant))")
+    written = F.struct(arguments.alias("arguments"), "id", "name", F.lit("call").alias("type"))
     call_rows = linked.select(
         "conv_id", *at, F.lit(0).alias("part"), F.lit("call").alias("kind"), "id",
         F.concat("problems", circular, unanswered).alias("problems"), F.to_json(written).alias("json"),
     )
     answer = lambda content: F.to_json(F.struct(content.alias("content"), "id", F.lit("result").alias("type")))
-    result_rows = linked.where("result is not null").select(
+    result_rows = linked.where(F.col("result").isNotNull() & is_first).select(
         "conv_id", *at, F.lit(1).alias("part"), F.lit("result").alias("kind"), "id",
         F.expr("cast(array() as array<string>)").alias("problems"), answer(F.col("result.content")).alias("json"),
     )
-    known = calls.where("id is not null").select("conv_id", "id").distinct().withColumn("called", F.lit(True))
     loose = results.join(known, ["conv_id", "id"], "left").join(first, ["conv_id", "id"], "left")
-    is_first = F.struct("at", "content").eqNullSafe(F.col("result"))
-    loose = loose.where(F.col("called").isNull() | ~is_first)
-    why = F.when(F.col("called").isNull(), "no call").otherwise("repeated result")
+    loose = loose.where(F.col("first_call").isNull() | (F.col("row") != F.col("result.row")))
+    why = F.when(F.col("first_call").isNull(), "no call").otherwise("repeated result")
     loose_rows = loose.select(
         "conv_id", F.col("at").alias("turn"), F.lit(0).alias("depth"), F.lit(0).alias("place"), F.lit(1).alias("part"),
         F.lit("result").alias("kind"), "id", F.array(why).alias("problems"), answer(F.col("content")).alias("json"),

@@ -116,3 +116,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert order.index(("call", "a")) + 1 == order.index(("result", "a")) < order.index(("call", "b"))
     assert sorted(r.problems[0] for r in found if r.kind == "result" and r.problems) == ["no call", "repeated result"]
     assert out.count() == 3 + len(calls) + 3  # messages, calls and results
+
+
+def test_repeated_identifiers_and_results_are_kept_once_each(spark):
+    # Made-up turns: two calls with one identifier, three results for it of which two are equal, and broken arguments.
+    calls = [("a", "sum", '{"x":1'), ("a", "sum", '{"x":2}'), ("b", "sum", None), (None, "sum", "{}")]
+    rows = [(1, 1, "assistant", None, calls, None), *[(1, 2, "tool", text, None, "a") for text in ("7", "7", "8")], (1, 3, "tool", "9", None, None)]
+    schema = "conv_id long, turn int, role string, text string, calls array<struct<id string, name string, arguments string>>, call_id string"
+    tools = spark.createDataFrame([("sum", "x", "number", False)], "tool string, name string, type string, required boolean")
+    found = tool_calls.format_conversations(spark.createDataFrame(rows, schema).repartition(3), tools).collect()
+    said = sorted((r.kind, r.id or "", r.json, "; ".join(r.problems)) for r in found if r.kind != "message")
+    call = lambda arguments, id_: f'{{"arguments":{arguments},{id_}"name":"sum","type":"call"}}'
+    assert said == sorted([
+        ("call", "a", call('"{\\"x\\":1"', '"id":"a",'), "arguments are not an object"),
+        ("call", "a", call('{"x":2}', '"id":"a",'), "repeated identifier"),
+        ("call", "b", '{"id":"b","name":"sum","type":"call"}', "arguments are not an object; no result"),
+        ("call", "", '{"arguments":{},"name":"sum","type":"call"}', "no result"),
+        ("result", "a", '{"content":"7","id":"a","type":"result"}', ""),
+        ("result", "a", '{"content":"7","id":"a","type":"result"}', "repeated result"),
+        ("result", "a", '{"content":"8","id":"a","type":"result"}', "repeated result"),
+        ("result", "", '{"content":"9","type":"result"}', "no call"),
+    ])
