@@ -27,6 +27,8 @@ MANTISSA = 10
 MARGIN = 4.0
 #: Texts compared with each other at once on full sets.
 BLOCK = 512
+#: Pairs of sketches compared in one step.
+SMALL = 1024
 #: Distinct hashes whose place in a block's sets is laid out at once.
 COLUMNS = 1 << 13
 
@@ -64,12 +66,15 @@ def estimate(agree: np.ndarray, used: np.ndarray, size_a: np.ndarray, size_b: np
 
 def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of a sketch on the left and one on the right may be similar enough, as a matrix."""
-    agree = np.zeros((len(a), len(b)), dtype=np.uint8)
-    same = np.empty(agree.shape, dtype=bool)
-    # A register without a hash takes a value on the right that none has on the left.
-    for left, right in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(np.where(b > 0, b, 0xFFFF).astype(np.uint16).T), strict=True):
-        np.equal(left[:, None], right, out=same)
-        agree += same.view(np.uint8)
+    right = np.where(b > 0, b, 0xFFFF).astype(np.uint16)  # a register without a hash equals none on the left
+    if len(a) * len(b) <= SMALL:
+        agree = (a[:, None] == right).sum(axis=2)
+    else:
+        agree = np.zeros((len(a), len(b)), dtype=np.uint8)
+        same = np.empty(agree.shape, dtype=bool)
+        for x, y in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(right.T), strict=True):
+            np.equal(x[:, None], y, out=same)
+            agree += same.view(np.uint8)
     unused = (a == 0).astype(np.float32) @ (b == 0).astype(np.float32).T
     size_a = size_a[:, None]
     found, error = estimate(agree, REGISTERS - unused, size_a, size_b)
@@ -97,13 +102,12 @@ def document_sketches(documents: DataFrame, words: int) -> DataFrame:
 def _bands(sketches: DataFrame) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                keys = band_keys(_registers(batch["registers"]))
-                ids = np.repeat(batch["id"].to_numpy(), keys.shape[1])
-                order = mix(ids.view(np.uint64) ^ keys.ravel().view(np.uint64)).view(np.int64)
-                yield pd.DataFrame({"key": keys.ravel(), "order": order, "id": ids})
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                keys = band_keys(_registers(part["registers"]))
+                yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(part["id"].to_numpy(), keys.shape[1])})
 
-    return sketches.select("id", "registers").mapInPandas(split, "key long, order long, id long")
+    return sketches.select("id", "registers").mapInPandas(split, "key long, id long")
 
 
 def _shared_keys(bands: DataFrame) -> DataFrame:
@@ -143,7 +147,8 @@ def _neighbours(bands: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"a": np.minimum(ids[here], ids[here - step]), "b": np.maximum(ids[here], ids[here - step])})
             last = rows.iloc[-2:]
 
-    ranged = bands.select("key", "order", "id").repartitionByRange("key", "order").sortWithinPartitions("key", "order")
+    ranged = bands.select("key", F.xxhash64("key", "id").alias("order"), "id")
+    ranged = ranged.repartitionByRange("key", "order").sortWithinPartitions("key", "order")
     return ranged.mapInPandas(pair, "a long, b long").where("a < b")
 
 
@@ -202,6 +207,21 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted rows with every group of ``keys`` in one piece, and where each group starts."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(rows):
+            values = rows[keys].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
+            if starts[-1]:
+                yield rows.iloc[: starts[-1]], starts[:-1]
+            held = rows.iloc[starts[-1] :]
+    if held is not None:
+        yield held, np.array([0])
+
+
 def _within_keys(crowded: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Members of crowded band keys that may be similar to one of another group, block against block.
 
@@ -227,19 +247,23 @@ def _within_keys(crowded: DataFrame, groups: DataFrame, classes: DataFrame, perc
     visitors = rows.where("component <> largest")
     visitors = visitors.select("key", "id", "component", part("lanes").alias("lane"), every("blocks").alias("block"))
 
-    def screen(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        sides = [visitors, members]
-        if not len(members) or not len(visitors):
-            return members.iloc[:0].drop(columns=["registers", "n_shingles"]).assign(visits=False)
-        near = possible(*(_registers(x["registers"]) for x in sides), *(x["n_shingles"].to_numpy(float) for x in sides), percent)
-        near &= visitors["component"].to_numpy()[:, None] != members["component"].to_numpy()
-        out = [side[near.any(axis=axis)].assign(visits=axis == 1) for side, axis in zip(sides, (1, 0), strict=True)]
-        return pd.concat(out).drop(columns=["registers", "n_shingles"])
-
-    names = [*BLOCK_OF, "id", "component", "registers", "n_shingles"]  # renamed, as both sides come from the same tables
-    left = members.join(classes, "id").select(*names).toDF(*names).groupBy(*BLOCK_OF)
-    right = visitors.join(classes, "id").select(*names).toDF(*names).groupBy(*BLOCK_OF)
-    return left.cogroup(right).applyInPandas(screen, "key long, block long, lane long, id long, component long, visits boolean")
+    def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, starts in _whole_groups(batches, BLOCK_OF):
+            registers, sizes = _registers(rows["registers"]), rows["n_shingles"].to_numpy(float)
+            component, visits = rows["component"].to_numpy(), rows["visits"].to_numpy()
+            kept = np.zeros(len(rows), dtype=bool)
+            for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+                own = np.arange(start, end)
+                one, other = own[visits[own]], own[~visits[own]]
+                if len(one) and len(other):
+                    near = possible(registers[one], registers[other], sizes[one], sizes[other], percent)
+                    near &= component[one, None] != component[other]
+                    kept[one], kept[other] = near.any(axis=1), near.any(axis=0)
+            yield rows.loc[kept, [*BLOCK_OF, "id", "component", "visits"]]
+
+    both = members.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
+    dealt = both.join(classes.select("id", "registers", "n_shingles"), "id").repartition(*BLOCK_OF).sortWithinPartitions(*BLOCK_OF)
+    return dealt.mapInPandas(screen, "key long, block long, lane long, id long, component long, visits boolean")
 
 
 BLOCK_OF = ["key", "block", "lane"]

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from memberlens.llm import mixing, near_dedup, packing, personal_data, sharding, text_search, training_order
