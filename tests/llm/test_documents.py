@@ -196,3 +196,12 @@ def test_pipeline_on_odd_tables(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 100])
+def test_groups_are_whole_however_rows_arrive(size):
+    rows = pd.DataFrame({"key": np.repeat([3, 5, 7, 9], [5, 12, 1, 3]), "at": range(21)})
+    parts = (rows.iloc[at : at + size] for at in range(0, 21, size))
+    groups = [part.iloc[a:b] for part, starts in near_dedup._whole_groups(parts, ["key"]) for a, b in zip(starts, [*starts[1:], len(part)], strict=True)]
+    assert [len(group) for group in groups] == [5, 12, 1, 3]
+    assert pd.concat(groups)["at"].tolist() == list(range(21))
