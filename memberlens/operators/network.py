@@ -21,8 +21,7 @@ from memberlens.operators.frequency import attach_frequency, fresh_name, key_cou
 
 IP = "ipAddress"
 
-# A count-min sketch of this width and depth overestimates a /24 count by more
-# than 0.001 of all rows with probability below (1000 / 65536) ** 6 per network.
+# Networks that the frequent-items sketch keeps; any other has less than 0.001 of all rows.
 TRACKED_NETWORKS = 10_000
 
 
