@@ -7,7 +7,11 @@ once. Results depend on what was delivered, not on the order of processing.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +24,11 @@ from memberlens.sources.member_csv import member_cells
 
 DELIVERY = ("arrived_at", "file", "line_no")
 VALUES = ("numPosts", "yearSignup", "referred", "ipAddress")
+BELIEF_COLUMNS = (
+    "email STRING, valid_from DATE, valid_to DATE, numPosts INT, yearSignup INT, referred STRING, ipAddress STRING, "
+    "known_from TIMESTAMP_NTZ, known_to TIMESTAMP_NTZ"
+)
+BELIEF_TYPES = (pa.string(), *[pa.date32()] * 2, *[pa.int32()] * 2, *[pa.string()] * 2, *[pa.timestamp("us")] * 2)
 
 
 def birth_date_per_person(lines: DataFrame) -> DataFrame:
@@ -43,6 +52,19 @@ def path_day(file: str = "file") -> Column:
     return F.try_to_date(F.regexp_extract(after, r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0), "yyyy-MM-dd")
 
 
+def member_deliveries(lines: DataFrame) -> DataFrame:
+    """The rows of the users feed's lines with where they came from, without headers and blank lines."""
+    content = lines.where(~F.col("line").rlike(BLANK_LINE))
+    headers = content.groupBy("file").agg(F.min("line_no").alias("line_no"))
+    data = content.join(headers, ["file", "line_no"], "left_anti")
+    return data.select(*DELIVERY, *member_cells("line"))
+
+
+def _dated(deliveries: DataFrame) -> DataFrame:
+    """Append ``valid_from``, the day a row speaks of; rows without a day or an e-mail are left out."""
+    return deliveries.withColumn("valid_from", path_day()).where("valid_from is not null and email is not null")
+
+
 def member_versions(lines: DataFrame) -> DataFrame:
     """Each member's values with the days they held, from all deliveries of the users feed.
 
@@ -52,12 +74,7 @@ def member_versions(lines: DataFrame) -> DataFrame:
     ends (``valid_to``) where the next starts. Lines without a day or an e-mail
     are left out. The window sees at most one row per e-mail and day.
     """
-    content = lines.where(~F.col("line").rlike(BLANK_LINE))
-    headers = content.groupBy("file").agg(F.min("line_no").alias("line_no"))
-    data = content.join(headers, ["file", "line_no"], "left_anti")
-    rows = data.select(*DELIVERY, path_day().alias("valid_from"), *member_cells("line"))
-    rows = rows.where(F.col("valid_from").isNotNull() & F.col("email").isNotNull())
-    daily = rows.groupBy("email", "valid_from").agg(F.max(F.struct(*DELIVERY, *VALUES)).alias("last"))
+    daily = _dated(member_deliveries(lines)).groupBy("email", "valid_from").agg(F.max(F.struct(*DELIVERY, *VALUES)).alias("last"))
     daily = daily.select("email", "valid_from", F.struct(*(F.col(f"last.{v}").alias(v) for v in VALUES)).alias("held"))
     by_day = Window.partitionBy("email").orderBy("valid_from")
     changed = ~F.col("held").eqNullSafe(F.lag("held").over(by_day))
@@ -65,6 +82,66 @@ def member_versions(lines: DataFrame) -> DataFrame:
     return versions.select("email", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "held.*")
 
 
+def _versions(held: dict[_dt.date, tuple]) -> Iterator[tuple]:
+    """``(valid_from, valid_to, *values)`` of one member from the values held on each delivered day."""
+    start = None
+    for day in sorted(held):
+        if start is None or held[day] != held[start]:
+            if start is not None:
+                yield start, day, *held[start]
+            start = day
+    if start is not None:
+        yield start, None, *held[start]
+
+
+def _revisions(rows: Iterator[dict]) -> Iterator[tuple]:
+    """Each version with the period in which it was believed, from rows sorted by e-mail and arrival.
+
+    Keeps one member's days and open versions at a time, however many rows the member has.
+    """
+    for email, of_member in groupby(rows, key=itemgetter("email")):
+        held: dict[_dt.date, tuple] = {}
+        known: dict[tuple, _dt.datetime] = {}
+        for moment, arrived in groupby(of_member, key=itemgetter("arrived_at")):
+            changes = {row["valid_from"]: tuple(row[v] for v in VALUES) for row in arrived}
+            if all(day in held and held[day] == values for day, values in changes.items()):
+                continue
+            held |= changes
+            now = set(_versions(held))
+            for version in known.keys() - now:
+                yield email, *version, known.pop(version), moment
+            known |= dict.fromkeys(now - known.keys(), moment)
+        for version, since in known.items():
+            yield email, *version, since, None
+
+
+def member_beliefs(deliveries: DataFrame) -> DataFrame:
+    """What was believed about each member at every moment, as files arrived.
+
+    ``deliveries`` are rows as of :func:`member_deliveries`. The result holds
+    the versions that :func:`member_versions` gives for what had arrived by
+    some moment, each with the period ``known_from`` to ``known_to`` in which it
+    gave exactly that version; ``known_to`` is NULL while it still does. A late file
+    or a correction ends the versions it contradicts, and one that comes back
+    gets a second row. Rows that arrive together count together.
+
+    A member's rows are first reduced to one per day and arrival, then read in
+    order of arrival, with only the member's days in memory.
+    """
+    names = [column.split()[0] for column in BELIEF_COLUMNS.split(", ")]
+    dated = _dated(deliveries).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    latest = dated.groupBy("email", "valid_from", "arrived_at").agg(F.max(F.struct("file", "line_no", *VALUES)).alias("last"))
+    latest = latest.select("email", "arrived_at", "valid_from", *(F.col(f"last.{v}").alias(v) for v in VALUES))
+
+    def revise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _revisions(row for batch in batches for row in batch.to_pylist())
+        while part := list(islice(found, 10_000)):
+            columns = (pa.array(values, kind) for values, kind in zip(zip(*part, strict=True), BELIEF_TYPES, strict=True))
+            yield pa.RecordBatch.from_arrays(list(columns), names)
+
+    return latest.repartition("email").sortWithinPartitions("email", "arrived_at").mapInArrow(revise, BELIEF_COLUMNS)
+
+
 def birthday_greetings(people: DataFrame, links: DataFrame, members: DataFrame, as_of: AsOf = None,
                        threshold: int = DEFAULT_MIN_POSTS) -> DataFrame:
     """Members with an upcoming birthday and what they do now, one row per person and e-mail.

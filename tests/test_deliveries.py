@@ -13,9 +13,11 @@ import pytest
 from compare import same_rows
 from conftest import data_root
 from feed_rules import member_data_lines, strict_int
-from memberlens.operators.deliveries import birth_date_per_person, member_versions
+from memberlens.operators.deliveries import birth_date_per_person, member_beliefs, member_deliveries, member_versions
 from memberlens.operators.referrals import referral_groups
 from memberlens.plans import jobs
+from memberlens.sources.member_csv import member_delivery_stream
+from memberlens.streaming.beliefs import stream_member_beliefs
 
 LINES = "file STRING, line_no INT, line STRING, arrived_at TIMESTAMP"
 MEMBERS = "email STRING, numPosts INT, yearSignup INT, referred STRING, ipAddress STRING"
@@ -118,6 +120,47 @@ def test_late_file_takes_its_place_in_history(spark):
     assert [r[1:4] for r in found] == [(days[0], days[1], 2), (days[1], days[2], 3), (days[2], None, 2)]
 
 
+def beliefs(lines):
+    """The history as of each arrival, and when each of its versions began and ceased to be part of it."""
+    open_, out = {}, []
+    for moment in sorted(set(lines["arrived_at"])):
+        now = set(history(lines[lines["arrived_at"] <= moment]))
+        out += [(*version, open_.pop(version), moment) for version in open_.keys() - now]
+        open_ |= dict.fromkeys(now - open_.keys(), moment)
+    return out + [(*version, since, None) for version, since in open_.items()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_beliefs_equal_the_history_as_of_each_arrival(spark, scale):
+    tables = ("member_lines", "member_update_lines")
+    first, more = (spark.read.parquet(os.path.join(data_root(), scale, f"{t}.parquet")) for t in tables)
+    found = _rows(member_beliefs(member_deliveries(first.union(more))))
+    ok, message = same_rows(found, beliefs(pd.concat([_read(scale, t) for t in tables])))
+    assert ok, message
+    assert any(row[-1] for row in found)
+
+
+def test_belief_stream_resumes_with_late_files(spark, tmp_path):
+    # Made-up files: a late one for the 2nd contradicts what was believed, and a correction restores it.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS beliefs_test LOCATION '{tmp_path / 'db'}'")
+    start = dt.datetime(2025, 3, 1)
+    files = [("dt=2025-01-01/a", "a@x,1,2020,,\nb@x,7,2020,,"), ("dt=2025-01-03/a", "a@x,1,2020,,"),
+             ("dt=2025-01-02/a", "a@x,2,2020,,"), ("dt=2025-01-02/b", "a@x,5,2020,,\na@x,1,2020,,")]
+    for at, (name, text) in enumerate(files):
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"\nhead\n{text}\n")
+        seconds = (start + dt.timedelta(hours=at)).replace(tzinfo=dt.UTC).timestamp()
+        os.utime(path, (seconds, seconds))
+        if at != 1:  # the second and third file come in one run
+            rows = member_delivery_stream(spark, str(tmp_path / "landing"), maxFilesPerTrigger="1")
+            stream_member_beliefs(rows, str(tmp_path / "rows"), "beliefs_test.beliefs", str(tmp_path / "log"), buckets=4).awaitTermination()
+    spark.sql("REFRESH TABLE beliefs_test.beliefs")
+    found = spark.table("beliefs_test.beliefs").selectExpr("email", "day(valid_from)", "day(valid_to)", "numPosts", "hour(known_from)", "hour(known_to)")
+    assert set(_rows(found)) == {("b@x", 1, None, 7, 0, None), ("a@x", 1, None, 1, 0, 2), ("a@x", 1, 2, 1, 2, 3),
+                                 ("a@x", 2, 3, 2, 2, 3), ("a@x", 3, None, 1, 2, 3), ("a@x", 1, None, 1, 3, None)}
+
+
 def test_invalid_date_never_replaces_a_valid_one(spark):
     at = [dt.datetime(2025, 1, d) for d in (1, 2, 3)]
     lines = [("f", 1, "1,2001-2-3\r", at[1]), ("f", 2, "1,2001-02-30", at[1]), ("e", 9, "1,2001-02-03T00:00", at[0]),
