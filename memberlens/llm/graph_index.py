@@ -123,13 +123,16 @@ class Graph:
         order = np.argsort(-scores, axis=1)
         neighbours[nodes] = _diverse(vectors, np.take_along_axis(pool, order, axis=1), np.take_along_axis(scores, order, axis=1), degree)
 
-    def within(self, queries: np.ndarray, limit: float, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, queries: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
         """(query, node) pairs found with similarity of at least ``limit``.
 
         The beam leads to the first ones; from there the search follows the
         links of every node found until none is new, however many there are.
-        Nodes just below the limit are followed too, but not returned.
+        Nodes just below the limit are followed too, but not returned. With a
+        beam of 0, every node is compared.
         """
+        if not self.beam:
+            return np.nonzero(queries @ self.vectors.T >= limit)
         follow = limit - SLACK
         entry = np.zeros(len(queries), dtype=np.int64)
         for members, neighbours in reversed(self.layers[1:]):
@@ -137,7 +140,7 @@ class Graph:
             start = np.where(members[np.minimum(start, len(members) - 1)] == entry, start, 0)
             entry = members[_layer(self.vectors[members], neighbours, queries, start, 1)[0][:, 0]]
         neighbours = self.layers[0][1]
-        nodes, scores = _layer(self.vectors, neighbours, queries, entry, beam or self.beam)
+        nodes, scores = _layer(self.vectors, neighbours, queries, entry, self.beam)
         seen = np.zeros((len(queries), len(self.vectors) + 1), dtype=bool)
         seen[:, -1] = True
         query, place = np.nonzero(scores >= follow)
@@ -155,11 +158,22 @@ class Graph:
         return query[score >= limit], node[score >= limit]
 
     def widen(self, limit: float, recall: float, sample: int = 256) -> None:
-        """Double the beam until searches for a sample of vectors find ``recall`` of what a full comparison finds."""
+        """Double the beam until searches for a sample of vectors find ``recall`` of what a full comparison finds.
+
+        Recall is the mean over sampled vectors that have partners, so one large
+        group does not hide what others lose. If two doublings do not help, the
+        shard is compared in full from then on.
+        """
         picked = np.unique(np.linspace(0, len(self.vectors) - 1, sample).astype(np.int64))
-        true = int((self.vectors[picked] @ self.vectors.T >= limit).sum())
-        while len(self.within(self.vectors[picked], limit)[0]) < recall * true and self.beam < len(self.vectors):
-            self.beam = min(2 * self.beam, len(self.vectors))
+        true = (self.vectors[picked] @ self.vectors.T >= limit).sum(axis=1) - 1
+        linked = true > 0
+        for beam in (self.beam, 2 * self.beam, 4 * self.beam):
+            self.beam = beam
+            query, node = self.within(self.vectors[picked], limit)
+            found = np.bincount(query[node != picked[query]], minlength=len(picked))
+            if not linked.any() or (found[linked] / true[linked]).mean() >= recall:
+                return
+        self.beam = 0
 
     def dump(self) -> bytes:
         file = io.BytesIO()

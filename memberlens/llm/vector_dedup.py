@@ -16,6 +16,8 @@ from memberlens.sources.workspace import store
 #: Below the limit by more than single-precision rounding; double precision decides.
 ROUNDING = 1e-5
 QUERIES = 512
+#: Parts in which rows of equal vectors are merged.
+SLICES = 64
 
 
 def _unpack(ids: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +45,24 @@ def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
         root = after
 
 
+def _distinct(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different vectors of each label, and which of them each row holds.
+
+    The first are ``vec_id`` (the smallest of equal ones), ``copies``, ``label``,
+    ``embedding`` and ``size``; the second ``vec_id``, ``first`` and ``copies``.
+    Equal vectors are merged in slices of their rows first, so a vector on a
+    third of all rows is spread over tasks here and on the way back.
+    """
+    known = [F.xxhash64("label", "embedding").alias("h0"), F.xxhash64("embedding", "label").alias("h1")]
+    hashed = store(vectors.select("vec_id", "label", *known, F.pmod(F.xxhash64("vec_id"), F.lit(SLICES)).alias("slice"), "embedding"), "vectors")
+    sliced = hashed.groupBy("h0", "h1", "slice").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    merged = sliced.groupBy("h0", "h1").agg(F.min("first").alias("first"), F.sum("n").alias("copies"))
+    of_slice = sliced.select("h0", "h1", "slice").join(merged, ["h0", "h1"])
+    rows = store(hashed.select("vec_id", "h0", "h1", "slice").join(of_slice, ["h0", "h1", "slice"]).select("vec_id", "first", "copies"), "copies")
+    firsts = rows.where("vec_id = first").select("vec_id", "copies")
+    return hashed.join(firsts, "vec_id").select("vec_id", "copies", "label", "embedding", F.size("embedding").alias("size")), rows
+
+
 def _shards(vectors: DataFrame, shard_rows: int, limit: float, recall: float) -> DataFrame:
     """One row per shard: its vectors and its graph, with a beam wide enough to pass the recall audit."""
     counts = vectors.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("shards"))
@@ -54,15 +74,16 @@ def _shards(vectors: DataFrame, shard_rows: int, limit: float, recall: float) ->
         graph = Graph.build(_unit(values).astype(np.float32))
         graph.widen(limit - ROUNDING, recall)
         first = rows.iloc[0]
-        packed = (first["label"], first["shard"], first["shards"], rows["vec_id"].to_numpy(np.int64).tobytes(), values.tobytes(), graph.dump())
-        return pd.DataFrame([packed], columns=["label", "shard", "shards", "ids", "vectors", "graph"])
+        ids, copies = (rows[c].to_numpy(np.int64).tobytes() for c in ("vec_id", "copies"))
+        packed = (first["label"], first["shard"], first["shards"], ids, copies, values.tobytes(), graph.dump())
+        return pd.DataFrame([packed], columns=["label", "shard", "shards", "ids", "copies", "vectors", "graph"])
 
-    schema = "label int, shard long, shards long, ids binary, vectors binary, graph binary"
+    schema = "label int, shard long, shards long, ids binary, copies binary, vectors binary, graph binary"
     return placed.groupBy("label", "size", "shard").applyInPandas(build, schema)
 
 
 def _search(pairs: DataFrame, limit: float) -> DataFrame:
-    """Links between the vectors of two shards: per vector its number of links and a vector it is connected with."""
+    """Links between the vectors of two shards: per vector its number of links, copies counted, and a vector it is connected with."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,7 +107,10 @@ def _search(pairs: DataFrame, limit: float) -> DataFrame:
                 ids = np.concatenate([own, others])
                 ends = np.concatenate([node, query + len(own) * (pair.shard != pair.other)])
                 half = len(ends) // 2
-                count = np.bincount(ends, minlength=len(ids))
+                copies = np.frombuffer(pair.copies + pair.other_copies, np.int64)
+                partner = copies[np.concatenate([ends[half:], ends[:half]])]
+                count = np.zeros(len(ids), dtype=np.int64)
+                np.add.at(count, ends, partner)
                 linked = np.flatnonzero(count)
                 root = _roots(ends[:half], ends[half:], len(ids))
                 yield pd.DataFrame({"vec_id": ids[linked], "links": count[linked], "with": ids[root[linked]]})
@@ -108,22 +132,24 @@ def near_duplicate_vectors(
     with a graph index. Every shard is searched for the vectors of its own and
     of each earlier shard of the label, so each pair is compared once. A shard
     widens its search until a sample finds ``recall`` of the links that a full
-    comparison of the sample finds. Only counts and one connecting link per
-    vector leave a search, so a group of copies costs no rows per pair.
+    comparison of the sample finds, and is compared in full where that does not
+    help. Equal vectors are merged before and counted by number. Only counts and one
+    connecting link per vector leave a search, so a group of near copies costs no rows per pair.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    shards = store(_shards(usable.withColumn("size", F.size("embedding")), shard_rows, limit, recall), "shards")
-    others = shards.select("label", F.col("shard").alias("other"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"))
+    different, copies = _distinct(usable)
+    shards = store(_shards(different, shard_rows, limit, recall), "shards")
+    others = shards.select("label", F.col("shard").alias("other"), F.col("ids").alias("other_ids"), F.col("copies").alias("other_copies"), F.col("vectors").alias("other_vectors"))
     partners = others.join(shards.groupBy("label").agg(F.max("shards").alias("n")), "label")
     partners = partners.withColumn("shard", F.explode(F.sequence("other", F.col("n") - 1))).drop("n")
     pairs = shards.drop("shards").join(partners, ["label", "shard"])
     found = store(_search(pairs, limit), "links")
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("with").alias("b")))
-    joined = rows.select("vec_id").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return joined.select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
-    )
+    linked = links.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").withColumnRenamed("vec_id", "first")
+    joined = rows.select("vec_id").join(copies, "vec_id", "left").join(linked, "first", "left")
+    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    component = F.coalesce("component", "first", "vec_id")
+    return joined.select("vec_id", n_links.cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
