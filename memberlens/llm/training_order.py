@@ -22,6 +22,8 @@ from memberlens.sources.workspace import store
 ROUNDS = 4
 #: All ids of the vocabulary fit 16 bits.
 TOKEN = np.dtype("<u2")
+#: Shards written to one file.
+FILE_BYTES = 64 << 20
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -73,9 +75,10 @@ def token_sequences(documents: DataFrame, length: int, vocabulary: str) -> DataF
 def training_shards(
     documents: DataFrame, length: int = 2048, shard_sequences: int = 1024, key: int = 1, vocabulary: str | None = None
 ) -> DataFrame:
-    """One row per shard: ``shard``, ``first_slot``, ``sequences`` and ``data``.
+    """Write the shards and return them read back, one row each: ``shard``, ``first_slot``, ``sequences`` and ``data``.
 
-    ``data`` holds the shard's sequences in slot order, ``length`` 16-bit
+    Each task writes a range of neighbouring shards as one file below the
+    session's shared folder. ``data`` holds the shard's sequences in slot order, ``length`` 16-bit
     little-endian ids each. All shards but the last hold ``shard_sequences``.
     NULL and empty texts are one end token; no documents give no shards.
     """
@@ -108,13 +111,20 @@ def training_shards(
         row = (shard, shard * shard_sequences, len(held), b"".join(held))
         return pd.DataFrame([row], columns=["shard", "first_slot", "sequences", "data"])
 
-    shards = max(1, -(-count // shard_sequences))
-    ranged = placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
-    return ranged.mapInPandas(join, "shard long, first_slot long, sequences int, data binary")
+    files = max(1, -(-count * length * TOKEN.itemsize // FILE_BYTES))
+    ranged = placed.repartitionByRange(files, "shard").sortWithinPartitions("slot")
+    return store(ranged.mapInPandas(join, "shard long, first_slot long, sequences int, data binary"), "shards", compression="zstd")
 
 
 def read_from(shards: DataFrame, slot: int, length: int = 2048) -> Iterator[np.ndarray]:
-    """Sequences from ``slot`` on in training order, fetching one shard at a time."""
-    for row in shards.where(F.col("first_slot") + F.col("sequences") > slot).orderBy("shard").toLocalIterator():
-        tokens = np.frombuffer(row.data, TOKEN).reshape(-1, length)
-        yield from tokens[max(0, slot - row.first_slot) :]
+    """Sequences from ``slot`` on in training order, fetching one shard at a time.
+
+    Every shard but the last holds as many slots as the first, so the slot gives
+    the shard, and only the files that hold it are read.
+    """
+    first = shards.where("shard = 0").select("sequences").first()
+    at, last = (slot // first.sequences, shards.agg(F.max("shard")).first()[0]) if first else (0, -1)
+    while at <= last:
+        row = shards.where(F.col("shard") == at).select("first_slot", "data").first()
+        yield from np.frombuffer(row.data, TOKEN).reshape(-1, length)[max(0, slot - row.first_slot) :]
+        at += 1
