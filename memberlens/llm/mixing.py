@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: More than Newton with a bisection fallback needs to reach double precision.
 NEWTON_STEPS = 60
+#: Tasks among which the sources are dealt.
+SOLVERS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -134,8 +136,10 @@ def size_copies(sizes: DataFrame, weights: tuple[float, ...], share: float, most
         F.sort_array(F.collect_list(filled), asc=False).alias("sizes"),
     )
     by_source = store(by_source, "sources")
-    goals = source_targets(by_source.select("source", "source_size"), weights, share, float(most))
+    # The targets need all sources together, but only their names and sizes; each source is then solved in a task of its own.
+    goals = store(source_targets(by_source.select("source", "source_size"), weights, share, float(most)), "targets")
     known = goals.join(by_source.select(F.col("source").alias("_of"), "sizes"), F.col("source").eqNullSafe(F.col("_of")))
+    known = known.repartition(SOLVERS, "source")
     scale = F.col("source_size") / F.aggregate("sizes", F.lit(0).cast("long"), lambda n, s: n + s["n"])
     at_limit = F.col("target") >= F.col("source_size") * most * (1 - 1e-12)
     tilt = _tilt(F.col("sizes"), F.col("_scale"), F.col("source_size"), F.col("target"), float(most))
