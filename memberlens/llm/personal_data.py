@@ -4,17 +4,20 @@ Identifiers of a known form (e-mail and IPv4 addresses, payment cards, phone
 numbers) are seeds. The two words before a seed are a lexical pattern. Patterns
 and the tokens they precede form a graph on which confidence passes back and
 forth: a pattern is as good as the tokens it precedes, and a token as good as
-its patterns. Good patterns then reveal identifiers of unknown form.
+its patterns. Good patterns then reveal identifiers of unknown form, and the
+other places where these occur give the next round of patterns.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.shingles import mix, text_id, word_hashes
@@ -38,6 +41,11 @@ FILTER_BITS = 1 << 24
 LEAST_SEEDS = 4
 CONFIDENCE = 0.7
 ROUNDS = 3
+#: How often discovered identifiers may reveal further patterns.
+BOOTSTRAPS = 3
+SPACES = frozenset(" \t\n\v\f\r")
+#: From a character that only identifiers hold to the end of its word.
+TELLING = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
 EDGES = "\"'()[]{}<>,;:.!?"
 
 
@@ -79,12 +87,17 @@ def _contexts(hashes: np.ndarray) -> np.ndarray:
 
 
 def _context_before(text: str, start: int) -> int | None:
-    """Pattern before a span that begins a word, if two words precede it."""
-    left = text[:start].encode("utf-8", "replace") if start < 400 else text[start - 400 : start].encode("utf-8", "replace")
-    if not left or left[-1:].strip(b" \t-\r\n\v\f\r"):
+    """Pattern before a span that begins a word, if two words precede it, however far back they begin."""
+    if not start or text[start - 1] not in SPACES:
         return None
-    starts, hashes = word_hashes(left + b"x")
-    return int(_contexts(hashes[-3:])[0]) if len(hashes) >= 3 and (start < 400 or starts[-3] > 0) else None
+    reach = 200
+    while True:
+        reach *= 2
+        starts, hashes = word_hashes(text[max(0, start - reach) : start].encode("utf-8", "replace") + b"x")
+        if len(hashes) >= 3 and (reach >= start or starts[-3] > 0):
+            return int(_contexts(hashes[-3:])[0])
+        if reach >= start:
+            return None
 
 
 def seed_spans(documents: DataFrame) -> DataFrame:
@@ -139,19 +152,61 @@ def following_spans(text: str, start: int, word: str, known: dict[tuple[int, int
     return found
 
 
+def _filter(rows: DataFrame, value: Column) -> Broadcast:
+    """Which remainders by ``FILTER_BITS`` a column has, for tasks to skip what cannot match."""
+    slot = F.pmod(value, F.lit(FILTER_BITS))
+    bits = rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    return rows.sparkSession.sparkContext.broadcast({row.bucket: bytes(row.bits) for row in bits.collect()})  # FILTER_BITS at most
+
+
+def _flags(shared: dict[int, bytes]) -> np.ndarray:
+    wanted = np.zeros(FILTER_BITS + (1 << 15), dtype=bool)
+    for bucket, data in shared.items():
+        flags = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little")
+        first = (bucket - 1) * len(flags)
+        # A bucket holds positions 1 to 32768 after the one before it; position 0 belongs to the first.
+        wanted[first + 1 : first + 1 + len(flags)] = flags[: len(wanted) - first - 1]
+    return wanted
+
+
+def _telling_words(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of each word that holds a digit or ``@``."""
+    done = 0
+    for found in TELLING.finditer(text):
+        start = found.start()
+        while start > done and text[start - 1] not in SPACES:
+            start -= 1
+        done = found.end()
+        yield start, text[start:done]
+
+
+def _mentions(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Patterns before all places of the ``identifiers`` (kind, value), as further seeds."""
+    shared = _filter(identifiers, F.crc32("value"))
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = _flags(shared.value)
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                known = {(k, a): b for k, a, b in known_spans(text or "")}
+                for start, word in _telling_words(text or ""):
+                    for kind, a, b in following_spans(text, start, word, known):
+                        slot = zlib.crc32(text[a:b].encode("utf-8", "replace")) % FILTER_BITS
+                        if (wanted[slot] or wanted[slot + 1]) and (context := _context_before(text, start)) is not None:
+                            rows.append((kind, text[a:b], context))
+            yield pd.DataFrame(rows, columns=["kind", "value", "context"])
+
+    found = documents.select("text").mapInPandas(scan, "kind int, value string, context long")
+    return found.distinct().join(identifiers, ["kind", "value"]).select("kind", "value", "context")
+
+
 def _followers(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """What stands after each of the patterns, read as each kind, with its place."""
-    slot = F.pmod("context", F.lit(FILTER_BITS))
-    bits = patterns.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    shared = documents.sparkSession.sparkContext.broadcast({row.bucket: bytes(row.bits) for row in bits.collect()})  # FILTER_BITS at most
+    shared = _filter(patterns, F.col("context"))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted = np.zeros(FILTER_BITS + (1 << 15), dtype=bool)
-        for bucket, data in shared.value.items():
-            flags = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little")
-            first = (bucket - 1) * len(flags)
-            # A bucket holds positions 1 to 32768 after the one before it; position 0 belongs to the first.
-            wanted[first + 1 : first + 1 + len(flags)] = flags[: len(wanted) - first - 1]
+        wanted = _flags(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_id"], batch["text"], strict=True):
@@ -192,20 +247,38 @@ def _believed(followers: DataFrame, seeds: DataFrame) -> DataFrame:
     return patterns.where(F.col("confidence") >= CONFIDENCE)
 
 
+def _discover(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Identifiers that follow believed patterns, with their places.
+
+    Those found take part in the next round as seeds, wherever they occur,
+    until a round finds nothing new or ``BOOTSTRAPS`` rounds are over.
+    """
+    found, tried = None, None
+    for turn in range(BOOTSTRAPS):
+        patterns = _patterns(seeds)
+        patterns = store(patterns.join(tried, ["context", "kind"], "left_anti") if tried else patterns, "patterns")
+        followers = store(_followers(documents, patterns).join(patterns, ["context", "kind"]), "followers")
+        believed = _believed(followers, seeds).select("context", "kind")
+        new = store(followers.where("value rlike '[0-9@]'").join(believed, ["context", "kind"]), "discovered")
+        found, tried = found.union(new) if found else new, tried.union(patterns) if tried else patterns
+        unknown = new.select("kind", "value").distinct().join(seeds, ["kind", "value"], "left_anti")
+        if turn == BOOTSTRAPS - 1 or unknown.isEmpty():
+            break
+        seeds = seeds.union(store(_mentions(documents, unknown), "mentions"))
+    return found
+
+
 def personal_data(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``text_id``, ``base`` (well-formed identifiers) and ``spans`` (those and discovered ones).
 
     The last two are arrays of (kind, start, end), sorted; ``kind`` indexes ``KINDS`` and
     positions are code points. A discovered span holds a digit or ``@``, follows
     a believed pattern and overlaps no well-formed identifier. A NULL or empty
-    text has none. ``documents`` is read twice.
+    text has none. ``documents`` is read twice, and twice more for each further round of discovery.
     """
     scanned = store(seed_spans(documents), "identifiers")
     seeds = scanned.select(F.explode("seeds").alias("seed")).select("seed.*")
-    patterns = store(_patterns(seeds), "patterns")
-    followers = store(_followers(documents, patterns).join(patterns, ["context", "kind"]), "followers")
-    believed = _believed(followers, seeds).select("context", "kind")
-    new = followers.where("value rlike '[0-9@]'").join(believed, ["context", "kind"])
+    new = _discover(documents, seeds.select("kind", "value", "context"))
     new = new.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).agg(F.collect_set(F.struct("kind", "start", "end")).alias("new"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text"))
     joined = scanned.select("doc_id", "text_id", "spans").join(new, same, "left")

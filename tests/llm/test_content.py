@@ -33,6 +33,25 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert redacted[100] == "the member id is <EMAIL>, thanks" and redacted[200] == rows[-1][1]
 
 
+def test_discovered_identifiers_reveal_further_patterns(spark):
+    # Made-up member ids: known from one context, they make another one telling, which alone reveals M-9999.
+    rows = [f"the member id is user{n}@mail.example now" for n in range(30)]
+    rows += [f"the member id is M-{n:04d}, thanks" for n in range(6)]
+    rows += [f"we wrote to holder M-{n:04d}. bye" for n in range(6)]
+    rows += ["we wrote to holder M-9999. bye", "we wrote to nobody M-9998. bye"]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    redacted = [r.text for r in personal_data.redact(documents).orderBy("doc_id").collect()]
+    assert redacted[-2:] == ["we wrote to holder <EMAIL>. bye", rows[-1]]
+
+
+def test_context_is_found_behind_long_words_and_spaces():
+    near = personal_data._context_before("one two a@b.c", 8)
+    assert near is not None and personal_data._context_before(f"one two{' ' * 5000}a@b.c", 5007) == near
+    far = f"one {'x' * 3000} "
+    assert personal_data._context_before(far, len(far)) == personal_data._context_before("zero " + far, len(far) + 5)
+    assert personal_data._context_before("two a@b.c", 4) is None and personal_data._context_before("one two(a@b.c", 8) is None
+
+
 def test_contexts_reveal_numbers_written_in_groups(spark):
     # Made-up phone numbers and test card numbers, well-formed ones first, then some of unknown form.
     cards = ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100", "4222 2222 2222 2220"]
