@@ -14,6 +14,8 @@ import numpy as np
 DEGREE = 16
 BATCH = 256
 SLACK = 0.02
+#: Mean number of partners from which following links costs more than comparing all vectors.
+DENSE = 64
 
 
 def _layer(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int):
@@ -161,12 +163,15 @@ class Graph:
         """Double the beam until searches for a sample of vectors find ``recall`` of what a full comparison finds.
 
         Recall is the mean over sampled vectors that have partners, so one large
-        group does not hide what others lose. If two doublings do not help, the
-        shard is compared in full from then on.
+        group does not hide what others lose. If two doublings do not help, or
+        vectors have very many partners, the shard is compared in full from then on.
         """
         picked = np.unique(np.linspace(0, len(self.vectors) - 1, sample).astype(np.int64))
         true = (self.vectors[picked] @ self.vectors.T >= limit).sum(axis=1) - 1
         linked = true > 0
+        if true.mean() > DENSE:
+            self.beam = 0
+            return
         for beam in (self.beam, 2 * self.beam, 4 * self.beam):
             self.beam = beam
             query, node = self.within(self.vectors[picked], limit)

@@ -96,6 +96,10 @@ def _search(pairs: DataFrame, limit: float) -> DataFrame:
                 graph = Graph.load(exact.astype(np.float32), pair.graph)
                 found = []
                 for at in range(0, len(others), QUERIES):
+                    if not graph.beam:  # compared in full, in double precision at once
+                        query, node = np.nonzero(other_exact[at : at + QUERIES] @ exact.T >= limit)
+                        found.append(np.stack([query + at, node]))
+                        continue
                     query, node = graph.within(other_exact[at : at + QUERIES].astype(np.float32), limit - ROUNDING)
                     query = query + at
                     cosine = np.einsum("nd,nd->n", other_exact[query], exact[node])
@@ -103,7 +107,7 @@ def _search(pairs: DataFrame, limit: float) -> DataFrame:
                 query, node = np.concatenate(found, axis=1)
                 if pair.shard == pair.other:  # a link may be found from one side only
                     low, high = np.minimum(query, node), np.maximum(query, node)
-                    query, node = np.unique(np.stack([low, high])[:, low < high], axis=1)
+                    query, node = np.divmod(np.unique((low * len(own) + high)[low < high]), len(own))
                 ids = np.concatenate([own, others])
                 ends = np.concatenate([node, query + len(own) * (pair.shard != pair.other)])
                 half = len(ends) // 2

@@ -95,12 +95,13 @@ def test_toxicity_is_learned_from_positives_and_unlabelled_text(spark):
 def test_vector_links_equal_a_full_comparison(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(150, 16))
-    vectors = np.concatenate([base, base[:50] + 0.05 * draw.normal(size=(50, 16)), np.repeat(base[:1], 40, axis=0)]).astype(np.float32)
+    close = base[2] + 1e-3 * draw.normal(size=(400, 16))  # so many partners that their shards are compared in full
+    vectors = np.concatenate([base, base[:50] + 0.05 * draw.normal(size=(50, 16)), np.repeat(base[:1], 40, axis=0), close]).astype(np.float32)
     rows = [(n, [float(x) for x in v], n % 2 if n < 150 else (n - 150) % 2 if n < 200 else 0) for n, v in enumerate(vectors)]
     bad = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 16]
     rows += [(1000 + n, v, 0) for n, v in enumerate(bad)] + [(2000, rows[0][1], None), (2001, rows[0][1], None)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    found = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(frame, shard_rows=60).collect()}
+    found = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(frame, shard_rows=200).collect()}
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     label = np.array([r[2] for r in rows[: len(vectors)]])
     linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
