@@ -29,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing.pack_documents(docs)
+    """The training sequences: their tokens, and which part of which document lies where."""
+    return packing.join_pieces(packing.pack_documents(docs))
 
 
 STAGES = [

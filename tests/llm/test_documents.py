@@ -82,6 +82,19 @@ def test_packing_places_every_token_once(documents, texts):
     assert sum(r.length for r in rows) > 0.95 * 256 * len(sequences)
 
 
+def test_joined_sequences_hold_all_tokens(documents, texts):
+    with open(default_vocabulary(), "rb") as file:
+        ids_of = encoder(file.read())
+    found = {n: np.zeros(len(ids_of(text)), np.uint32) for n, text in texts.items()}
+    for row in packing.join_pieces(packing.pack_documents(documents, capacity=256), capacity=256).collect():
+        tokens = np.frombuffer(row.tokens, "<u4")
+        assert len(tokens) == 256
+        for p in row.pieces:
+            found[p.doc_id][p.start : p.start + p.length] = tokens[p.offset : p.offset + p.length]
+        assert (tokens[sum(p.length for p in row.pieces) :] == END_OF_DOCUMENT).all()
+    assert all((found[n] == ids_of(text)).all() for n, text in texts.items())
+
+
 def test_mixing_meets_targets(documents, texts, spark):
     rows = mixing.mix_report(documents).collect()
     assert {r.doc_id: r["size"] for r in rows} == {n: len((t or "").encode().split()) for n, t in texts.items()}
