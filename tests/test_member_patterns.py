@@ -13,7 +13,7 @@ from compare import same_rows
 from conftest import data_root
 from memberlens.functions.network import prefix24
 from memberlens.operators.deliveries import delivery_gaps
-from memberlens.operators.emails import email_typos
+from memberlens.operators.emails import _keyed, email_typos
 from memberlens.operators.members import post_sketches, signup_year_post_percentiles
 from memberlens.operators.network import heavy_networks
 from memberlens.operators.referrals import referral_rings, top_referrer_overlap
@@ -78,6 +78,11 @@ def test_every_kind_of_typo(spark):
     assert _rows(email_typos(members.limit(0))) == []
 
 
+def test_typo_keys_are_one_per_run_of_characters(spark):
+    keys = _keyed(spark.createDataFrame([(1, "aab@x"), (2, "b")], "id long, email string"))
+    assert sorted((r.id, r.first, r.more) for r in keys.collect()) == [(1, 0, 0), (1, 1, 1), (1, 3, 0), (1, 4, 0), (1, 5, 0), (2, 0, 0), (2, 1, 0)]
+
+
 def _within(values, estimate, share, error=0.01):
     smaller, up_to = sum(v < estimate for v in values), sum(v <= estimate for v in values)
     return estimate in values and smaller <= (share + error) * len(values) and up_to >= (share - error) * len(values)
