@@ -27,17 +27,15 @@ def referrer_activity(df: DataFrame, threshold: int = DEFAULT_MIN_POSTS) -> Data
     and /24 networks. Rows are first reduced to one per id and e-mail and one
     per id and network, so an id named by many members is spread over tasks.
     """
-    named = df.select(
-        F.explode(referrer_ids()).alias("referrer"),
-        "email",
-        F.when(F.col("numPosts") >= threshold, F.col("email")).alias("high_poster"),
-        prefix24_code("ipAddress").alias("network"),
-    )
-    return named.groupBy("referrer").agg(
-        F.count(F.lit(1)).alias("referrals"),
-        F.count_distinct("email").alias("members"),
-        F.count_distinct("high_poster").alias("high_posters"),
-        F.count_distinct("network").alias("networks"),
+    named = df.select(F.explode(referrer_ids()).alias("referrer"), "email", (F.col("numPosts") >= threshold).alias("high"))
+    by_email = named.groupBy("referrer", "email").agg(F.count(F.lit(1)).alias("n"), F.max("high").alias("high"))
+    members = by_email.select("referrer", "n", F.col("email").alias("member"), F.when(F.col("high"), F.col("email")).alias("poster"), F.lit(None).alias("network"))
+    placed = df.select(F.explode(referrer_ids()).alias("referrer"), prefix24_code("ipAddress").alias("network")).distinct()
+    return members.unionByName(placed, allowMissingColumns=True).groupBy("referrer").agg(
+        F.sum("n").alias("referrals"),
+        F.count("member").alias("members"),
+        F.count("poster").alias("high_posters"),
+        F.count("network").alias("networks"),
     )
 
 

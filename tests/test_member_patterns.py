@@ -16,7 +16,7 @@ from memberlens.operators.deliveries import delivery_gaps
 from memberlens.operators.emails import _keyed, email_typos
 from memberlens.operators.members import post_sketches, signup_year_post_percentiles
 from memberlens.operators.network import heavy_networks
-from memberlens.operators.referrals import referral_rings, top_referrer_overlap
+from memberlens.operators.referrals import referral_rings, referrer_activity, top_referrer_overlap
 from memberlens.operators.release import members_release
 from memberlens.plans import jobs
 from test_deliveries import history, settled_dates
@@ -83,6 +83,13 @@ def test_typo_keys_are_one_per_run_of_characters(spark):
     assert sorted((r.id, r.first, r.more) for r in keys.collect()) == [(1, 0, 0), (1, 1, 1), (1, 3, 0), (1, 4, 0), (1, 5, 0), (2, 0, 0), (2, 1, 0)]
 
 
+def test_referrer_activity_copies_no_row_per_count(spark):
+    members = _members(spark, [("a@x", 30, 2020, "m1|m2", "192.0.2.1"), ("a@x", 1, 2020, "m1", None), (None, 50, 2020, "m1", "192.0.2.9")])
+    found = referrer_activity(members)
+    assert sorted(map(tuple, found.collect())) == [("m1", 3, 1, 1, 1), ("m2", 1, 1, 1, 1)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _within(values, estimate, share, error=0.01):
     smaller, up_to = sum(v < estimate for v in values), sum(v <= estimate for v in values)
     return estimate in values and smaller <= (share + error) * len(values) and up_to >= (share - error) * len(values)
