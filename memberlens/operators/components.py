@@ -15,11 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     code point. Each pass merges every node
     into whichever of its neighbours, or itself, comes first in an order drawn
     anew for that pass, and keeps the edges between what remains. That takes
-    about as many passes as the logarithm of the longest chain. Nothing but
-    the question whether edges remain reaches the driver.
+    about as many passes as the logarithm of the longest chain. Where nodes end up
+    is then looked up from the last pass back to the first, so that each pass
+    reads only the nodes that were left in it. Nothing but the question whether
+    edges remain reaches the driver.
     """
     edges = store(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b"))
     merged = []
     turn = 0
     while not edges.isEmpty():
@@ -34,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = half.join(into, half["b"] == into["node"]).select("a", F.col("into").alias("b"))
         ordered = moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = store(ordered.distinct(), "edges")
-    found = nodes.distinct().withColumn("root", F.col("node"))
-    for into in merged:
-        step = into.select(F.col("node").alias("root"), "into")
-        found = found.join(step, "root", "left").select("node", F.coalesce("into", "root").alias("root"))
-    if merged:
-        found = store(found, "roots")
-    smallest = found.groupBy("root").agg(F.min("node").alias("component"))
-    return found.join(smallest, "root").select("node", "component")
+    if not merged:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = merged.pop()
+    for into in reversed(merged):
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("root"))
+        found = into.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+    found = store(found, "roots")
+    smallest = found.groupBy("into").agg(F.min("node").alias("component"))
+    return found.join(smallest, "into").select("node", "component")

@@ -12,6 +12,7 @@ import pytest
 from compare import same_rows
 from conftest import data_root
 from memberlens.functions.network import prefix24
+from memberlens.operators import components
 from memberlens.operators.deliveries import delivery_gaps
 from memberlens.operators.emails import _keyed, email_typos
 from memberlens.operators.members import post_sketches, signup_year_post_percentiles
@@ -90,6 +91,19 @@ def test_referrer_activity_copies_no_row_per_count(spark):
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_components_look_up_only_the_nodes_left_in_each_pass(spark, monkeypatch):
+    stored, store = {}, components.store
+    monkeypatch.setattr(components, "store", lambda frame, stem: stored.setdefault(stem, []).append(frame) or store(frame, stem))
+    found = components.connected_components(spark.range(200).selectExpr("id as a", "id + 1 as b"))
+    assert {(r.node, r.component) for r in found.collect()} == {(n, 0) for n in range(201)}
+    plan = stored["roots"][0]._jdf.queryExecution().optimizedPlan()
+    joined = 0
+    while plan.children().size():
+        joined += plan.nodeName() == "Join"
+        plan = plan.children().apply(0)
+    assert len(stored["merged"]) > 2 and joined == 1  # the first pass's nodes are joined once, not once per pass
+
+
 def _within(values, estimate, share, error=0.01):
     smaller, up_to = sum(v < estimate for v in values), sum(v <= estimate for v in values)
     return estimate in values and smaller <= (share + error) * len(values) and up_to >= (share - error) * len(values)
