@@ -92,7 +92,7 @@ def training_shards(
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), count, key))
 
-    placed = made.join(firsts, "split").select(slot(F.col("first") + F.col("number")).alias("slot"), "tokens")
+    placed = made.join(F.broadcast(firsts), "split").select(slot(F.col("first") + F.col("number")).alias("slot"), "tokens")
     placed = placed.withColumn("shard", F.expr(f"slot div {shard_sequences}"))
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -95,6 +95,13 @@ def test_joined_sequences_hold_all_tokens(documents, texts):
     assert all((found[n] == ids_of(text)).all() for n, text in texts.items())
 
 
+def test_sequences_move_only_once_on_their_way_to_shards(documents, monkeypatch):
+    stored, store = {}, training_order.store
+    monkeypatch.setattr(training_order, "store", lambda frame, stem, **how: stored.setdefault(stem, frame) and store(frame, stem, **how))
+    training_order.training_shards(documents, length=64)
+    assert "strategy=broadcast" in stored["shards"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mixing_meets_targets(documents, texts, spark):
     rows = mixing.mix_report(documents).collect()
     assert {r.doc_id: r["size"] for r in rows} == {n: len((t or "").encode().split()) for n, t in texts.items()}
