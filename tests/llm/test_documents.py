@@ -212,6 +212,13 @@ def test_search_equals_scoring_every_document(documents, texts):
         assert rows == [(at + 1, n, scores[n]) for at, n in enumerate(best)]
 
 
+def test_search_moves_each_query_once_however_many_shards(documents):
+    found = text_search.search(documents, documents, k=3, shard_documents=1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "Window" not in plan
+    assert found.groupBy("query_id").count().agg({"count": "max"}).first()[0] == 3
+
+
 def test_pipeline_on_odd_tables(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
