@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.network import prefix24_code
@@ -40,9 +40,8 @@ def referrer_activity(df: DataFrame, threshold: int = DEFAULT_MIN_POSTS) -> Data
 
 
 def referrals_of_members(df: DataFrame) -> DataFrame:
-    """Distinct ``(referrer, email)``: who refers which member. NULL and empty e-mails are no members."""
-    named = df.where("email <> ''").select(F.explode(referrer_ids()).alias("referrer"), "email")
-    return named.distinct()
+    """``(referrer, email)``: who refers which member, repeated as in ``df``. NULL and empty e-mails are no members."""
+    return df.where("email <> ''").select(F.explode(referrer_ids()).alias("referrer"), "email")
 
 
 def top_referrer_overlap(df: DataFrame, k: int = 100) -> DataFrame:
@@ -53,7 +52,7 @@ def top_referrer_overlap(df: DataFrame, k: int = 100) -> DataFrame:
     referrers, so pairs are formed for combinations, of at most ``k`` ids each,
     and not for members. Runs a job when called.
     """
-    named = store(referrals_of_members(df), "referrals")
+    named = store(referrals_of_members(df).distinct(), "referrals")
     top = named.groupBy("referrer").agg(F.count(F.lit(1)).alias("members")).orderBy(F.desc("members"), "referrer").limit(k)
     top = store(top, "top-referrers")
     by_member = named.join(F.broadcast(top.select("referrer")), "referrer").groupBy("email").agg(F.sort_array(F.collect_list("referrer")).alias("ids"))
@@ -70,14 +69,17 @@ def referral_core(named: DataFrame, k: int) -> DataFrame:
     """The largest part of ``(referrer, email)`` in which every referrer has ``k`` members and every member ``k`` referrers.
 
     Each pass drops the referrers and members with fewer, until none is left to drop.
+    Most members have one referrer, so they go first: a member's rows are brought
+    together once, to drop repeated ones and to count its referrers.
     """
-    left, before = store(named, "core"), None
+    referrers = F.count(F.lit(1)).over(Window.partitionBy("email"))
+    several = named.repartition("email").distinct().withColumn("_n", referrers).where(F.col("_n") >= k)
+    left, before = store(several.select("referrer", "email"), "core"), None
     while (count := left.count()) != before and count:
         before = count
-        for side in ("referrer", "email"):
-            enough = left.groupBy(side).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(side)
-            left = left.join(enough, side, "left_semi")
-        left = store(left.select("referrer", "email"), "core")
+        enough = left.groupBy("referrer").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select("referrer")
+        several = left.join(enough, "referrer", "left_semi").withColumn("_n", referrers).where(F.col("_n") >= k)
+        left = store(several.select("referrer", "email"), "core")
     return left
 
 

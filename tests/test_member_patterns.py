@@ -12,7 +12,7 @@ import pytest
 from compare import same_rows
 from conftest import data_root
 from memberlens.functions.network import prefix24
-from memberlens.operators import components
+from memberlens.operators import components, referrals
 from memberlens.operators.deliveries import delivery_gaps
 from memberlens.operators.emails import _keyed, email_typos
 from memberlens.operators.members import post_sketches, signup_year_post_percentiles
@@ -178,6 +178,15 @@ def test_rings_need_repeated_shared_members(spark):
     assert _rows(top_referrer_overlap(members, 2)) == []  # of equal referrers, m1 and m10 come first
 
 
+def test_passes_to_the_core_join_once(spark, monkeypatch):
+    stored, store = [], referrals.store
+    monkeypatch.setattr(referrals, "store", lambda frame, stem: stored.append(frame) or store(frame, stem))
+    named = spark.createDataFrame([("m1", "a"), ("m1", "b"), ("m2", "a"), ("m2", "b"), ("m3", "c")], "referrer string, email string")
+    assert sorted(_rows(referrals.referral_core(named, 2))) == [("m1", "a"), ("m1", "b"), ("m2", "a"), ("m2", "b")]
+    joins = [frame._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") for frame in stored]
+    assert joins[0] == 0 and set(joins[1:]) == {1}
+
+
 @SCALES
 def test_greetings_match_brute_force(spark, scale):
     folder = os.path.join(data_root(), scale)
