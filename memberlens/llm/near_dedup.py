@@ -327,7 +327,9 @@ def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
     best = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
     likeliest = store(likely.withColumn("_place", best).where("_place <= 3"), "likeliest")
     ends = lambda pairs: pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    linked = store(_confirmed(likeliest, _sets(documents, classes, ends(likeliest), words), percent), "links")
+    # Sets of all that may be compared below, so that the texts are brought together only once.
+    sets = _sets(documents, classes, ends(likely).union(crowded.select("id")), words)
+    linked = store(_confirmed(likeliest, sets, percent), "links")
     groups = store(connected_components(linked), "groups")
 
     # Keys of the same members propose the same pairs: one of them is enough.
@@ -335,8 +337,6 @@ def _labelled(documents: DataFrame, words: int, percent: int) -> DataFrame:
     near = store(_within_keys(crowded.join(different, "key").select("key", "id"), groups, classes, percent), "near")
     of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
     apart = likely.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(ca, a) <> coalesce(cb, b)")
-    apart = store(apart.select("a", "b"), "apart")
-    sets = _sets(documents, classes, ends(apart).union(near.select("id")), words)
     more = _linked_groups(near, sets, percent).union(_confirmed(apart, sets, percent))
     found = store(connected_components(linked.union(more)), "components")
 
