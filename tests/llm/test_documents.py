@@ -95,6 +95,15 @@ def test_joined_sequences_hold_all_tokens(documents, texts):
     assert all((found[n] == ids_of(text)).all() for n, text in texts.items())
 
 
+def test_tokens_are_moved_in_as_few_bits_as_they_need(documents, spark):
+    assert all(len(r.tokens) == 2 * r.length for r in packing.pack_documents(documents, capacity=256).collect())
+    ids = [np.array([7, 65_535, 0], "<u2"), np.array([70_000, 2], "<u4")]
+    rows = [(9, start, len(x), 0, start, x.tobytes()) for start, x in zip((0, 3), ids, strict=True)]
+    packed = spark.createDataFrame(rows, "doc_id long, start long, length long, sequence_id long, offset long, tokens binary")
+    joined = packing.join_pieces(packed, capacity=6).first()
+    assert np.frombuffer(joined.tokens, "<u4").tolist() == [7, 65_535, 0, 70_000, 2, END_OF_DOCUMENT]
+
+
 def test_sequences_move_only_once_on_their_way_to_shards(documents, monkeypatch):
     stored, store = {}, training_order.store
     monkeypatch.setattr(training_order, "store", lambda frame, stem, **how: stored.setdefault(stem, frame) and store(frame, stem, **how))
@@ -145,6 +154,13 @@ def test_near_duplicates_equal_a_full_comparison(documents, texts, words):
         assert sorted(r.doc_id for r in twice.collect()) == sorted(n for n, found in expected.items() if found[2])
 
 
+def test_near_duplicates_bring_texts_together_once(documents, monkeypatch):
+    stored, store = [], near_dedup.store
+    monkeypatch.setattr(near_dedup, "store", lambda frame, stem, **how: stored.append(stem) or store(frame, stem, **how))
+    near_dedup.near_duplicates(documents)
+    assert stored.count("sets") == 1
+
+
 def test_near_duplicates_among_texts_of_one_template(spark):
     # Made-up letters: any two share 140 of 180 shingles, those of a pair 143 of 177.
     draw = np.random.default_rng(8)
