@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from memberlens.sources import workspace
@@ -47,3 +48,11 @@ def test_new_database_lives_under_the_shared_root(spark):
     name = workspace.new_database(spark, "ws")
     location = spark.sql(f"DESCRIBE DATABASE EXTENDED {name}").where("info_name = 'Location'").first().info_value
     assert workspace.shared_root(spark).replace("file:", "") in location
+
+
+def test_large_rows_are_stored_in_small_row_groups(spark):
+    megabyte = "unhex(array_join(transform(sequence(1, 32768), n -> sha2(concat(id, '-', n), 256)), '')) as data"
+    rows = spark.range(0, 12, 1, 1).selectExpr("id", megabyte)
+    stored = workspace.store(rows, "large", row_group=2 << 20)
+    assert pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata.num_row_groups >= 4
+    assert sorted(r.id for r in stored.collect()) == list(range(12))
