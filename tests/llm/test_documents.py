@@ -161,6 +161,17 @@ def test_near_duplicates_bring_texts_together_once(documents, monkeypatch):
     assert stored.count("sets") == 1
 
 
+def test_sketches_meet_in_the_first_band_key_they_share():
+    draw = np.random.default_rng(4)
+    one = near_dedup.sketch(np.unique(draw.integers(2**63, size=900).astype(np.uint64)))
+    other = one.copy()
+    other[: 3 * near_dedup.BAND] += 1
+    keys = near_dedup.band_keys(np.stack([one, other]))
+    shared = np.flatnonzero(keys[0] == keys[1])
+    assert shared.tolist() == list(range(3, near_dedup.BANDS))
+    assert [at for at in shared if near_dedup.met_first(keys[:1], keys[1:], keys[0, at])[0]] == [3]
+
+
 def test_near_duplicates_among_texts_of_one_template(spark):
     # Made-up letters: any two share 140 of 180 shingles, those of a pair 143 of 177.
     draw = np.random.default_rng(8)

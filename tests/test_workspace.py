@@ -56,3 +56,12 @@ def test_large_rows_are_stored_in_small_row_groups(spark):
     stored = workspace.store(rows, "large", row_group=2 << 20)
     assert pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata.num_row_groups >= 4
     assert sorted(r.id for r in stored.collect()) == list(range(12))
+
+
+def test_store_hands_few_rows_to_python_at_once(spark):
+    before = spark.conf.get(workspace.PYTHON_ROWS_KEY)
+    sizes = lambda batches: (batch.head(1).assign(id=len(batch)) for batch in batches)
+    frame = spark.range(100, numPartitions=1).mapInPandas(sizes, "id long")
+    assert {r.id for r in workspace.store(frame, "batches", python_rows=10).collect()} == {10}
+    assert spark.conf.get(workspace.PYTHON_ROWS_KEY) == before
+    assert {r.id for r in frame.collect()} == {100}
