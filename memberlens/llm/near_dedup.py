@@ -120,18 +120,18 @@ def _bands(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_keys(bands: DataFrame) -> DataFrame:
-    """Band keys of several members: how many, the first, last and sum of their ids, and a digest of them."""
+    """Band keys of several members: how many, the first and last of their ids, all ids combined by XOR, and a digest of them."""
     id_ = F.col("id")
     sizes = bands.groupBy("key").agg(
         F.count(F.lit(1)).alias("members"), F.min(id_).alias("first"), F.max(id_).alias("last"),
-        F.sum(id_.cast("decimal(38,0)")).alias("total"), F.bit_xor(F.xxhash64(id_)).alias("digest"))
+        F.bit_xor(id_).alias("combined"), F.bit_xor(F.xxhash64(id_)).alias("digest"))
     return sizes.where("members > 1")
 
 
 def _small_pairs(keys: DataFrame) -> DataFrame:
     """All pairs of the keys with two or three members."""
     two = keys.where("members <= 3").select(F.col("first").alias("a"), F.col("last").alias("b"))
-    third = (F.col("total") - F.col("first") - F.col("last")).cast("long")
+    third = F.col("combined").bitwiseXOR(F.col("first")).bitwiseXOR(F.col("last"))
     three = keys.where("members = 3").select("first", third.alias("middle"), "last")
     return two.union(three.select("first", "middle")).union(three.select("middle", "last"))
 
@@ -276,11 +276,13 @@ def _within_keys(crowded: DataFrame, groups: DataFrame, classes: DataFrame, perc
                         a, b = left[at : at + PAIRS], right[at : at + PAIRS]
                         here = met_first(bands[0][a], bands[1][b], keys[start])
                         kept[one[a[here]]] = kept[other[b[here]]] = True
-            yield rows.loc[kept, [*BLOCK_OF, "id", "component", "visits"]]
+            found = rows.loc[kept, [*BLOCK_OF, "id", "component", "visits"]]
+            # A member that visits its own block is listed once, so that its set is moved there once.
+            yield found.assign(stays=~found["visits"]).groupby([*BLOCK_OF, "id", "component"], as_index=False).any()
 
     both = members.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
     dealt = both.join(classes.select("id", "registers", "n_shingles"), "id").repartition(*BLOCK_OF).sortWithinPartitions(*BLOCK_OF)
-    return dealt.mapInPandas(screen, "key long, block long, lane long, id long, component long, visits boolean")
+    return dealt.mapInPandas(screen, "key long, block long, lane long, id long, component long, visits boolean, stays boolean")
 
 
 BLOCK_OF = ["key", "block", "lane"]
@@ -295,7 +297,7 @@ def _linked_groups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        visitors, members = rows[rows["visits"]], rows[~rows["visits"]]
+        visitors, members = rows[rows["visits"]], rows[rows["stays"]]
         sides = [[np.frombuffer(x, np.uint64) for x in side["hashes"]] for side in (visitors, members)]
         common = overlaps(*sides)
         sizes = [np.array([len(x) for x in side]) for side in sides]
