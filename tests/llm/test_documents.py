@@ -161,6 +161,13 @@ def test_near_duplicates_bring_texts_together_once(documents, monkeypatch):
     assert stored.count("sets") == 1
 
 
+def test_search_reads_shards_one_at_a_time(documents, monkeypatch):
+    rows, store = {}, text_search.store
+    monkeypatch.setattr(text_search, "store", lambda frame, stem, **how: rows.update({stem: how["python_rows"]}) or store(frame, stem, **how))
+    text_search.search(documents, documents.where("doc_id = 3"), k=2, shard_documents=30)
+    assert rows == {"text-index": text_search.TEXTS, "queries": text_search.TERMS, "found": 1}
+
+
 def test_sketches_meet_in_the_first_band_key_they_share():
     draw = np.random.default_rng(4)
     one = near_dedup.sketch(np.unique(draw.integers(2**63, size=900).astype(np.uint64)))
